@@ -126,7 +126,8 @@ def crawl_frontier(
     Both sides are made distinct before the anti-join, so a link to a hot
     product or a page fetched many times is one row by the time it shuffles.
     """
-    candidates = records.select(F.concat(F.lit(base_url), F.explode("links")).alias("url")).distinct()
+    links = records.select(F.explode("links").alias("_e"))
+    candidates = links.select(F.concat(F.lit(base_url), F.col("_e")).alias("url")).distinct()
     host = url_host(F.col("url"))
     allowed = None
     for d in allowed_domains:

@@ -123,3 +123,124 @@ def pagerank_report(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return spark.read.parquet(out).orderBy(F.desc("pagerank"), F.asc("asin"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+
+MATRIX_SCALE_SQL = """
+SELECT "row", col, val * 0.85 AS val FROM matrix_cells WHERE matrix = 'cooccur_a'
+"""
+
+MATRIX_DIVIDE_SQL = """
+SELECT "row", col, val / 4.0 AS val FROM matrix_cells WHERE matrix = 'cooccur_a'
+"""
+
+MATRIX_ELEMENTWISE_POWER_SQL = """
+SELECT "row", col, pow(val, 1.5) AS val FROM matrix_cells WHERE matrix = 'mcl_round_3'
+"""
+
+_A = "(SELECT \"row\", col, val FROM matrix_cells WHERE matrix = 'cooccur_a')"
+_B = "(SELECT \"row\", col, val FROM matrix_cells WHERE matrix = 'cooccur_b')"
+
+MATRIX_SUM_SQL = f"""
+SELECT coalesce(a."row", b."row") AS "row", coalesce(a.col, b.col) AS col,
+       coalesce(a.val, 0.0) + coalesce(b.val, 0.0) AS val
+FROM {_A} a FULL OUTER JOIN {_B} b ON a."row" = b."row" AND a.col = b.col
+"""
+
+MATRIX_DIFFERENCE_SQL = f"""
+SELECT coalesce(a."row", b."row") AS "row", coalesce(a.col, b.col) AS col,
+       coalesce(a.val, 0.0) - coalesce(b.val, 0.0) AS val
+FROM {_A} a FULL OUTER JOIN {_B} b ON a."row" = b."row" AND a.col = b.col
+"""
+
+MATRIX_PRODUCT_SQL = f"""
+SELECT a."row" AS "row", b.col AS col, sum(a.val * b.val) AS val
+FROM {_A} a JOIN {_B} b ON a.col = b."row" GROUP BY 1, 2
+"""
+
+MATRIX_VECTOR_PRODUCT_SQL = """
+SELECT m."row" AS i, sum(m.val * v.val) AS val
+FROM (SELECT * FROM matrix_cells WHERE matrix = 'damped_transition') m
+JOIN (SELECT * FROM rank_vectors WHERE vector = 'iteration_1') v ON m.col = v.i
+GROUP BY 1
+"""
+
+MATRIX_SQUARED_SQL = """
+WITH m AS (SELECT "row", col, val FROM matrix_cells WHERE matrix = 'mcl_round_3')
+SELECT a."row" AS "row", b.col AS col, sum(a.val * b.val) AS val FROM m a JOIN m b ON a.col = b."row" GROUP BY 1, 2
+"""
+
+MATRIX_NORMALIZE_SQL = f"""
+SELECT "row", col, val / nullif(sum(val) OVER (PARTITION BY col), 0.0) AS val FROM {_A}
+"""
+
+MATRIX_NORMALIZE_ROWS_SQL = f"""
+SELECT "row", col, val / nullif(sum(val) OVER (PARTITION BY "row"), 0.0) AS val FROM {_A}
+"""
+
+MATRIX_PRUNE_SQL = """
+SELECT "row", col, val FROM matrix_cells WHERE matrix = 'mcl_round_3' AND val > 0.1
+"""
+
+_U = "(SELECT \"row\", col, val FROM matrix_cells WHERE matrix = 'dense_u')"
+
+MATRIX_NORMALIZE_SUMSQ_SQL = f"""
+SELECT "row", col, val / nullif(sum(val * val) OVER (PARTITION BY "row"), 0.0) AS val FROM {_U}
+"""
+
+MATRIX_NORMALIZE_L2_SQL = f"""
+SELECT "row", col, val / nullif(sqrt(sum(val * val) OVER (PARTITION BY "row")), 0.0) AS val FROM {_U}
+"""
+
+MATRIX_PACK_SQL = """
+SELECT col, list({'row': "row", 'val': val} ORDER BY "row", val NULLS FIRST) AS cells
+FROM matrix_cells WHERE matrix = 'mcl_result' GROUP BY col
+"""
+
+MATRIX_PACK_ROWS_SQL = """
+SELECT "row", list({'col': col, 'val': val} ORDER BY col, val NULLS FIRST) AS cells
+FROM matrix_cells WHERE matrix = 'mcl_result' GROUP BY "row"
+"""
+
+CELL_DOT_PRODUCT_SQL = """
+WITH u AS (
+  SELECT "row" AS r, val AS x, row_number() OVER (PARTITION BY "row" ORDER BY col, val NULLS FIRST) AS p,
+         count(*) OVER (PARTITION BY "row") AS n
+  FROM matrix_cells WHERE matrix = 'dense_u'),
+w AS (
+  SELECT col AS c, val AS y, row_number() OVER (PARTITION BY col ORDER BY "row", val NULLS FIRST) AS p,
+         count(*) OVER (PARTITION BY col) AS m
+  FROM matrix_cells WHERE matrix = 'dense_v')
+SELECT r AS "row", c AS col,
+       CASE WHEN max(m) < max(n) OR bool_or(x IS NULL OR y IS NULL) THEN NULL ELSE sum(x * y) END AS val
+FROM u JOIN w ON u.p = w.p GROUP BY r, c
+"""
+
+VECTOR_MAX_DIFF_SQL = """
+SELECT max(abs(n.val - o.val)) AS max_diff
+FROM (SELECT * FROM rank_vectors WHERE vector = 'iteration_1') o
+JOIN (SELECT * FROM rank_vectors WHERE vector = 'iteration_2') n ON o.i = n.i
+WHERE o.val IS NOT NULL AND n.val IS NOT NULL
+HAVING count(*) > 0
+"""
+
+VECTOR_RENORMALIZE_SQL = """
+WITH v AS (SELECT i, val FROM rank_vectors WHERE vector = 'iteration_3')
+SELECT i, val / nullif((SELECT sum(val) FROM v), 0.0) AS val FROM v
+"""
+
+PAGERANK_STEP_SQL = """
+SELECT m."row" AS i,
+       sum(m.val * v.val) + 0.15 / (SELECT count(DISTINCT i) FROM rank_vectors WHERE vector = 'iteration_1') AS val
+FROM (SELECT * FROM matrix_cells WHERE matrix = 'damped_transition') m
+JOIN (SELECT * FROM rank_vectors WHERE vector = 'iteration_2') v ON m.col = v.i
+GROUP BY 1
+"""
+
+PAGERANK_REPORT_SQL = """
+WITH v AS (SELECT i, val FROM rank_vectors WHERE vector = 'iteration_3'),
+s AS (SELECT i, val / nullif((SELECT sum(val) FROM v), 0.0) AS pagerank FROM v)
+SELECT s.i AS asin, s.pagerank, n.title FROM s JOIN product_nodes n ON n.asin = s.i
+ORDER BY pagerank DESC, asin
+"""

@@ -141,3 +141,67 @@ def write_cluster_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["mx"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+
+_CLUSTERS = """(SELECT DISTINCT list(col ORDER BY col) AS members
+  FROM matrix_cells WHERE matrix = 'mcl_result' GROUP BY "row")"""
+
+_NUMBERED = f"""(SELECT row_number() OVER (ORDER BY members) AS cluster_id, members FROM {_CLUSTERS})"""
+
+_FILTERED = f"""(SELECT cluster_id, len(members) AS size, members FROM {_NUMBERED} WHERE len(members) >= 3)"""
+
+
+def labelled_sql(filtered: str) -> str:
+    """SQL of the labelled clusters of a (cluster_id, size, members) relation."""
+    return f"""(SELECT x.cluster_id, count(*) AS size,
+       list({{'asin': x.asin, 'title': n.title}} ORDER BY x.asin, n.title NULLS FIRST) AS items
+  FROM (SELECT cluster_id, unnest(members) AS asin FROM {filtered}) x
+  JOIN product_nodes n ON n.asin = x.asin GROUP BY x.cluster_id)"""
+
+
+def quantiles_sql(sizes: str, with_count: bool = True) -> str:
+    """Count, min, discrete quartiles (rank ceil(q n)) and max of a relation with a `size` column."""
+    count = "count(*) AS clusters, " if with_count else ""
+    return f"""
+WITH s AS (SELECT size, row_number() OVER (ORDER BY size) AS rk, count(*) OVER () AS n FROM {sizes})
+SELECT {count}min(size) AS min_size,
+       min(size) FILTER (WHERE rk >= ceil(0.25 * n)) AS q25,
+       min(size) FILTER (WHERE rk >= ceil(0.5 * n)) AS median,
+       min(size) FILTER (WHERE rk >= ceil(0.75 * n)) AS q75,
+       max(size) AS max_size
+FROM s
+"""
+
+
+EXTRACT_CLUSTERS_SQL = f"SELECT members FROM {_CLUSTERS}"
+
+NUMBER_CLUSTERS_SQL = f"SELECT cluster_id, members FROM {_NUMBERED}"
+
+FILTER_CLUSTERS_SQL = f"SELECT cluster_id, size, members FROM {_FILTERED}"
+
+CLUSTER_MEMBERS_SQL = f"SELECT DISTINCT cluster_id, unnest(members) AS asin FROM {_NUMBERED}"
+
+LABEL_CLUSTERS_SQL = f"SELECT cluster_id, size, items FROM {labelled_sql(_FILTERED)}"
+
+CLUSTER_SIZE_QUANTILES_SQL = quantiles_sql(labelled_sql(_FILTERED))
+
+CLUSTER_SIZE_QUANTILES_APPROX_SQL = CLUSTER_SIZE_QUANTILES_SQL
+
+CLUSTER_SIZE_MEAN_SQL = f"SELECT count(*) AS clusters, avg(size) AS mean_size FROM {labelled_sql(_FILTERED)}"
+
+WRITE_CLUSTER_FILE_SQL = f"""
+SELECT cluster_id,
+       CAST(cluster_id AS VARCHAR) || chr(9) || CAST(size AS VARCHAR) || chr(9) || '{{' ||
+       array_to_string(list_transform(items, lambda x: '(' || x.asin || ',' || coalesce(x.title, '') || ')'), ',') || '}}'
+       AS line
+FROM {labelled_sql(_FILTERED)}
+"""
+
+_CLUSTER_FILE_SIZES = r"""(SELECT TRY_CAST(f[2] AS INTEGER) AS size FROM (
+  SELECT string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM text_lines
+  WHERE starts_with(path, 'clusters/') AND regexp_replace(line, '\r$', '') <> '')
+  WHERE regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)"""
+
+CLUSTER_STATS_SQL = quantiles_sql(_CLUSTER_FILE_SIZES, with_count=False)

@@ -205,3 +205,70 @@ _CLUSTER_FILE_SIZES = r"""(SELECT TRY_CAST(f[2] AS INTEGER) AS size FROM (
   WHERE regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)"""
 
 CLUSTER_STATS_SQL = quantiles_sql(_CLUSTER_FILE_SIZES, with_count=False)
+
+
+def mcl_sql(rounds: int = 7, stop: bool = True, regularized: bool = False, report: str = "clusters", min_size: int = 3) -> str:
+    """Markov clustering as unrolled SQL rounds, with the cell-count stop rule applied in SQL."""
+    ctes = [
+        "e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL)",
+        "indeg AS (SELECT dst AS v, count(*) AS k FROM e GROUP BY dst)",
+        "m0 AS (SELECT l.dst AS r, l.src AS c, 1.0 / (indeg.k + 1) AS val FROM "
+        "(SELECT src, dst FROM e UNION ALL SELECT DISTINCT dst, dst FROM e) l JOIN indeg ON l.src = indeg.v)",
+        "c0 AS (SELECT 0 AS t, count(*) AS cells FROM m0)",
+    ]
+    for t in range(1, rounds + 1):
+        right = "m0" if regularized else f"m{t - 1}"
+        ctes.append(
+            f"x{t} AS (SELECT a.r, b.c, sum(a.val * b.val) AS val FROM m{t - 1} a JOIN {right} b ON a.c = b.r "
+            f"GROUP BY a.r, b.c HAVING sum(a.val * b.val) > CAST(0.01 AS DOUBLE) + CAST(1e-12 AS DOUBLE))"
+        )
+        ctes.append(
+            f"m{t} AS (SELECT r, c, pow(val, 1.5) / sum(pow(val, 1.5)) OVER (PARTITION BY c) AS val FROM x{t})"
+        )
+        ctes.append(f"c{t} AS (SELECT {t} AS t, count(*) AS cells FROM m{t})")
+    hist = " UNION ALL ".join(f"SELECT * FROM c{t}" for t in range(0, rounds + 1))
+    ctes.append(f"h AS ({hist})")
+    if stop:
+        ctes.append(
+            f"st AS (SELECT coalesce(min(t), {rounds}) AS t FROM h WHERE t >= 3 AND cells < 1.05 * (SELECT cells FROM c0))"
+        )
+    else:
+        ctes.append(f"st AS (SELECT {rounds} AS t)")
+    fin = " UNION ALL ".join(f"SELECT r, c, val FROM m{t} WHERE (SELECT t FROM st) = {t}" for t in range(1, rounds + 1))
+    ctes.append(f"fin AS ({fin})")
+    ctes.append('cl AS (SELECT DISTINCT list(c ORDER BY c) AS members FROM fin GROUP BY r)')
+    ctes.append("nb AS (SELECT row_number() OVER (ORDER BY members) AS cluster_id, len(members) AS size, members FROM cl)")
+    head = "WITH " + ",\n".join(ctes)
+    if report == "history":
+        return head + """
+SELECT t AS "round", cells,
+  CASE WHEN t = (SELECT t FROM st) THEN
+    CASE WHEN t >= 3 AND cells < 1.05 * (SELECT cells FROM c0) THEN 'cells' ELSE 'cap' END END AS stop
+FROM h WHERE t <= (SELECT t FROM st)"""
+    if report == "lost":
+        return head + "\nSELECT DISTINCT c AS asin FROM m0 EXCEPT SELECT DISTINCT c FROM fin"
+    if report == "matrix":
+        return head + '\nSELECT r AS "row", c AS col, val FROM fin'
+    if report == "members":
+        return head + "\nSELECT cluster_id, size, members FROM nb"
+    return head + f"\nSELECT cluster_id, size, items FROM {labelled_sql(f'(SELECT * FROM nb WHERE size >= {min_size})')}"
+
+
+MCL_SQL = mcl_sql()
+
+MCL_FIXED_SQL = mcl_sql(rounds=10, stop=False, min_size=0)
+
+MCL_ROUND_HISTORY_SQL = mcl_sql(report="history")
+
+MCL_LOST_VERTICES_SQL = mcl_sql(report="lost")
+
+MCL_REGULARIZED_SQL = mcl_sql(rounds=7, stop=False, regularized=True, report="members")
+
+MCL_REGULARIZED_STEP_SQL = mcl_sql(rounds=2, stop=False, regularized=True, report="matrix")
+
+MCL_STEP_SQL = """
+WITH m AS (SELECT "row" AS r, col AS c, val FROM matrix_cells WHERE matrix = 'mcl_round_3'),
+x AS (SELECT a.r, b.c, sum(a.val * b.val) AS val FROM m a JOIN m b ON a.c = b.r GROUP BY a.r, b.c
+      HAVING sum(a.val * b.val) > CAST(0.01 AS DOUBLE) + CAST(1e-12 AS DOUBLE))
+SELECT r AS "row", c AS col, pow(val, 1.5) / sum(pow(val, 1.5)) OVER (PARTITION BY c) AS val FROM x
+"""

@@ -52,3 +52,78 @@ def pagerank_init(spark: SparkSession, root: str) -> DataFrame:
     matrix.write.mode("overwrite").parquet(f"{out}/matrix")
     spark.createDataFrame([(n,)], "n long").write.mode("overwrite").parquet(f"{out}/num_vertices")
     return spark.read.parquet(f"{out}/start").select("i", F.col("val").cast("double"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+# The rounds are unrolled into one CTE per round; the stop rule picks the final one.
+
+
+def pagerank_sql(rounds: int = 7, stop: bool = True, vertices: str = "dst", dangling: bool = False, report: str = "ranks") -> str:
+    """PageRank as unrolled SQL rounds with the stop test applied in SQL."""
+    ctes = [
+        "e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL)",
+        "m AS (SELECT dst AS r, src AS c, 0.85 / count(*) OVER (PARTITION BY src) AS val FROM e)",
+    ]
+    if vertices == "dst":
+        ctes.append("vs AS (SELECT DISTINCT dst AS i FROM e)")
+    else:
+        ctes.append(
+            "vs AS (SELECT i, i NOT IN (SELECT src FROM e) AS dangling FROM (SELECT src AS i FROM e UNION SELECT dst FROM e))"
+        )
+    ctes.append("nn AS (SELECT count(*)::DOUBLE AS n FROM vs)")
+    ctes.append("v0 AS (SELECT i, 1.0 / (SELECT n FROM nn) AS val FROM vs)")
+    for t in range(1, rounds + 1):
+        p = f"v{t - 1}"
+        if vertices == "dst":
+            ctes.append(
+                f"v{t} AS (SELECT m.r AS i, sum(m.val * v.val) + 0.15 / (SELECT n FROM nn) AS val "
+                f"FROM m JOIN {p} v ON m.c = v.i GROUP BY m.r)"
+            )
+        else:
+            extra = "0.15 / (SELECT n FROM nn)"
+            if dangling:
+                extra += (
+                    f" + 0.85 * (SELECT coalesce(sum(v.val), 0) FROM {p} v JOIN vs ON vs.i = v.i WHERE vs.dangling)"
+                    " / (SELECT n FROM nn)"
+                )
+            ctes.append(
+                f"v{t} AS (SELECT vs.i, coalesce(s.val, 0.0) + {extra} AS val FROM vs LEFT JOIN "
+                f"(SELECT m.r AS i, sum(m.val * v.val) AS val FROM m JOIN {p} v ON m.c = v.i GROUP BY m.r) s ON s.i = vs.i)"
+            )
+        ctes.append(
+            f"d{t} AS (SELECT {t} AS t, max(abs(a.val - b.val)) AS d, (SELECT count(*) FROM v{t}) AS k "
+            f"FROM v{t} a JOIN {p} b ON a.i = b.i)"
+        )
+    hist = " UNION ALL ".join(f"SELECT * FROM d{t}" for t in range(1, rounds + 1))
+    ctes.append(f"h AS ({hist})")
+    if stop:
+        ctes.append(f"st AS (SELECT coalesce(min(t), {rounds}) AS t FROM h WHERE d < 0.15 / (SELECT n FROM nn))")
+    else:
+        ctes.append(f"st AS (SELECT {rounds} AS t)")
+    fin = " UNION ALL ".join(
+        f"SELECT i, val FROM v{t} WHERE (SELECT t FROM st) = {t}" for t in range(1, rounds + 1)
+    )
+    ctes.append(f"fin AS ({fin})")
+    head = "WITH " + ",\n".join(ctes)
+    if report == "history":
+        return head + """
+SELECT h.t AS "round", h.d AS max_diff, h.k AS vertices, coalesce(h.d < 0.15 / (SELECT n FROM nn), false) AS converged
+FROM h WHERE h.t <= (SELECT t FROM st)"""
+    return head + """
+SELECT f.i AS asin, f.val / (SELECT sum(val) FROM fin) AS pagerank, p.title
+FROM fin f JOIN product_nodes p ON p.asin = f.i ORDER BY pagerank DESC, asin"""
+
+
+PAGERANK_SQL = pagerank_sql()
+
+PAGERANK_FIXED_SQL = pagerank_sql(rounds=3, stop=False)
+
+PAGERANK_ALL_VERTICES_SQL = pagerank_sql(vertices="all")
+
+PAGERANK_DANGLING_REDISTRIBUTED_SQL = pagerank_sql(vertices="all", dangling=True)
+
+PAGERANK_ROUND_HISTORY_SQL = pagerank_sql(report="history")
+
+PAGERANK_INIT_SQL = """
+SELECT DISTINCT dst AS i, 1.0 / (SELECT count(DISTINCT dst) FROM link_edges) AS val FROM link_edges WHERE dst IS NOT NULL
+"""

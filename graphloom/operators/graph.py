@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators import matrix as mx
-from graphloom.operators.joins import skew_join
+from graphloom.operators.joins import hot_keys, skew_join
 
 NODE_FIELDS = ("asin", "title", "maker", "price", "rating", "raters")
 
@@ -92,13 +92,15 @@ def transition_matrix_self_loops(edges: DataFrame, degree: str = "in") -> DataFr
     """
     looped = add_self_loops(edges)
     indeg = in_degree(edges).select(F.col("id").alias("_v"), F.col("num_inbound_edges").alias("_k"))
+    # hot sources of the looped edges are those of the edges (a loop adds one row per key)
+    hot = hot_keys(edges.where(F.col("dst").isNotNull()), "src")
     if degree == "in":
-        joined = skew_join(looped, indeg, "src", "_v", "inner")
+        joined = skew_join(looped, indeg, "src", "_v", "inner", hot=hot)
         return joined.select(
             F.col("dst").alias("row"), F.col("src").alias("col"), (F.lit(1.0) / F.col("_k")).alias("val")
         )
     if degree == "out":
-        kept = skew_join(looped, indeg.select("_v"), "src", "_v", "left_semi")
+        kept = skew_join(looped, indeg.select("_v"), "src", "_v", "left_semi", hot=hot)
         return transition_matrix(kept)
     raise ValueError("degree must be 'in' or 'out'")
 

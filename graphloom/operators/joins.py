@@ -6,7 +6,10 @@ to one task.  `skew_join` counts rows per key on the big side (a map-side
 combined aggregate), takes the keys above a row threshold (at most
 `graphloom.skew.maxKeys` of them, so the list that is broadcast has a proven
 size bound), spreads each hot key's big-side rows over several salts and
-replicates the small side's rows of that key once per salt.  Keys below the
+replicates the small side's rows of that key once per salt.  A key is hot
+when it holds more than half of an even partition's share of the rows
+(total / (2 * shuffle partitions)), and at least `graphloom.skew.keyRows`
+rows.  Keys below the
 threshold join exactly as before, so results never change, only balance.
 """
 
@@ -22,7 +25,7 @@ KEY_ROWS_CONF = "graphloom.skew.keyRows"
 MAX_KEYS_CONF = "graphloom.skew.maxKeys"
 MAX_SALTS_CONF = "graphloom.skew.maxSalts"
 
-_DEFAULT_KEY_ROWS = 1_000_000
+_DEFAULT_KEY_ROWS = 10_000
 _DEFAULT_MAX_KEYS = 10_000
 _DEFAULT_MAX_SALTS = 256
 
@@ -31,15 +34,26 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
-def hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
-    """Keys of `df[key]` with at least `graphloom.skew.keyRows` rows, with a salt count each.
+def key_threshold(df: DataFrame, total: int) -> int:
+    """Rows above which one key is hot, for a table of `total` rows."""
+    parts = _conf_int(df, "spark.sql.shuffle.partitions", 200)
+    floor = _conf_int(df, KEY_ROWS_CONF, _DEFAULT_KEY_ROWS)
+    return max(floor, math.ceil(total / (2 * parts)))
 
-    The answer is bounded by `graphloom.skew.maxKeys` entries (the heaviest
+
+def hot_keys(df: DataFrame, key: str, total: int | None = None) -> list[tuple[object, int]]:
+    """Hot keys of `df[key]` (see `key_threshold`), with a salt count each.
+
+    `total` is the row count of `df` when known (without it the threshold
+    is `graphloom.skew.keyRows`, and detection costs one aggregation).  The
+    answer is bounded by `graphloom.skew.maxKeys` entries (the heaviest
     ones); lighter keys take the ordinary path, which is exact.
     """
-    threshold = _conf_int(df, KEY_ROWS_CONF, _DEFAULT_KEY_ROWS)
+    threshold = key_threshold(df, total or 0)
+    if total is not None and total < threshold:
+        return []
     max_keys = _conf_int(df, MAX_KEYS_CONF, _DEFAULT_MAX_KEYS)
-    max_salts = _conf_int(df, MAX_SALTS_CONF, _DEFAULT_MAX_SALTS)
+    max_salts = min(_conf_int(df, MAX_SALTS_CONF, _DEFAULT_MAX_SALTS), _conf_int(df, "spark.sql.shuffle.partitions", 200))
     rows = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -73,6 +87,7 @@ def skew_join(
 
     spark = big.sparkSession
     key_type = big.schema[big_key].dataType
+    hot = [h for h in hot if h[0] is not None]
     hot_df = F.broadcast(
         spark.createDataFrame(
             hot,

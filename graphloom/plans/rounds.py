@@ -1,10 +1,12 @@
 """Round tables of iterative jobs, written to a shared folder.
 
-Each round's result is written as Parquet under `<folder>/round=NNNN`, and a
-one-row summary under `<folder>/meta/round=NNNN` after it.  Writing a round
-cuts the lineage (the next round reads files, so plans do not grow and a lost
-executor costs at most one round), and the summaries let a restarted job
-resume after the last complete round.
+Each round's result is written as Parquet under `<folder>/round=NNNN`.
+Writing a round cuts the lineage (the next round reads files, so plans do not
+grow and a lost executor costs at most the current round), and a round
+folder with its `_SUCCESS` marker is complete, so a restarted job resumes
+after the last complete round.  Round summaries (row counts, largest change)
+are observed metrics of the write itself; on resume they are recomputed from
+the round's rows.
 """
 
 from __future__ import annotations
@@ -31,15 +33,16 @@ class RoundStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def complete(self, name: str) -> bool:
+        """True when `name` was written by a job that committed (its `_SUCCESS` marker exists)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.text(f"{self.path(name)}/_SUCCESS").schema
             return True
         except AnalysisException:
             return False
 
     def save_round(self, t: int, df: DataFrame, *metrics) -> dict:
-        """Write round `t` and return the observed metrics (Spark aggregates) of the written rows."""
+        """Write round `t`; return the observed `rows` count and `metrics` of the written rows."""
         obs = Observation(f"round_{t}")
         df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("overwrite").parquet(
             self.round_path(t)
@@ -49,14 +52,14 @@ class RoundStore:
     def load_round(self, t: int) -> DataFrame:
         return self.spark.read.parquet(self.round_path(t))
 
-    def save_meta(self, t: int, meta: dict, schema: str) -> None:
-        self.spark.createDataFrame([meta], schema).write.mode("overwrite").parquet(
-            self.path(f"meta/round={t:04d}")
-        )
+    def round_metrics(self, t: int, *metrics) -> dict:
+        """Recompute a stored round's metrics from its rows (used when resuming)."""
+        row = self.load_round(t).agg(F.count(F.lit(1)).alias("rows"), *metrics).first()
+        return row.asDict()
 
-    def history(self) -> list[dict]:
-        """Summaries of the complete rounds, in round order (a few rows)."""
-        if not self.exists("meta"):
-            return []
-        rows = self.read("meta").orderBy("round").collect()
-        return [r.asDict() for r in rows]
+    def last_complete_round(self) -> int | None:
+        """The highest t such that rounds 0..t are all complete, or None."""
+        t = -1
+        while self.complete(f"round={t + 1:04d}"):
+            t += 1
+        return t if t >= 0 else None

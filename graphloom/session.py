@@ -10,10 +10,17 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "graphloom.work.dir"
 
 
-def local_session(cores: int | str = "*", app: str = "graphloom", **conf: str) -> SparkSession:
-    """A local session with the settings the jobs are tuned for (AQE on, UI off)."""
+def local_session(
+    cores: int | str = "*", app: str = "graphloom", memory: str = "8g", **conf: str
+) -> SparkSession:
+    """A local session with the settings the jobs are tuned for (AQE on, UI off).
+
+    Extra settings are keyword arguments with dots written as double
+    underscores (`spark__sql__shuffle__partitions="16"`).
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

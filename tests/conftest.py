@@ -33,15 +33,19 @@ def sf01():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_over(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return duck_over(sf01)
+
+
 def norm(v):
     """Comparable form of a value: doubles rounded to 9 places, nested values as tuples."""
     if v is None:

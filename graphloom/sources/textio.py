@@ -24,19 +24,43 @@ class LineBreakingValue(ValueError):
     """A value holds a tab, CR or LF and cannot be written to a tab-separated line."""
 
 
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+def lines_of_files(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """`(path, line_no, line)` rows of text files, line numbers 1-based within each file.
 
-    Lines are numbered with a window per file, so one file's lines are in
-    one task; stored tables of lines are the scalable form.
+    Numbering is distributed: each line is tagged with its file, the start
+    offset of its input split and a monotonically increasing id, and that
+    tagged table is written once (under `folder`, a new run folder by
+    default) so the tags are fixed.  Per-split line counts -- one row per
+    split -- give each split's offset within its file through a windowed
+    running sum over that small table; a line's number is its split's offset
+    plus its position in the split.  No file is gathered into one task.
     """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path, wholetext=False).select(
-        F.input_file_name().alias("path"), F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
+    from graphloom.plans.rounds import RoundStore
+    from graphloom.session import run_folder
+
+    store = RoundStore(spark, folder or run_folder(spark, "lines"))
+    tagged = spark.read.text(path).select(
+        F.input_file_name().alias("path"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    store.write("tagged", tagged)
+    tagged = store.read("tagged")
+    splits = tagged.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.col("path").alias("_path"),
+        F.col("_block").alias("_b"),
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    joined = tagged.join(offsets, (tagged["path"] == offsets["_path"]) & (tagged["_block"] == offsets["_b"]))
+    return joined.select(
+        "path", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )
-    w = Window.partitionBy("path").orderBy("_pos")
-    return raw.select("path", F.row_number().over(w).cast("long").alias("line_no"), "line")
 
 
 def _split(lines: DataFrame) -> DataFrame:

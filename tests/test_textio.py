@@ -118,3 +118,21 @@ def test_stream_dedup_survives_restart(spark, tmp_path):
     feed = st.feed_stream_job(spark, f"{src}/*", feed_out, feed_ckpt, max_files=1).collect()
     assert sorted((r.asin, r.item_seq) for r in feed) == [("a", 3), ("b", 5)]
     assert st.read_feed(spark, f"{feed_out}/quarantine").count() == 1
+
+
+def test_line_numbers_of_split_files(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    texts = {"a.txt": [f"line {i}" for i in range(1, 2001)], "b.txt": ["x", "", "y"]}
+    for name, rows in texts.items():
+        (folder / name).write_text("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = textio.lines_of_files(spark, str(folder), folder=str(tmp_path / "work")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    for name, rows in texts.items():
+        assert by_file[name] == {i + 1: line for i, line in enumerate(rows)}

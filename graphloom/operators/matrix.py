@@ -101,11 +101,16 @@ def squared(m: DataFrame, hot=None) -> DataFrame:
 
 
 def matvec(m: DataFrame, v: DataFrame, hot=None) -> DataFrame:
-    """y[i] = sum over k of M[i, k] * v[k].  Rows with no matching k are absent, not 0."""
+    """y[i] = sum over k of M[i, k] * v[k].  Rows with no matching k are absent, not 0.
+
+    The vector keeps its own column names `(i, val)` in the join, so a plan
+    that also joins the same vector elsewhere (PageRank's change test) can
+    reuse one shuffle of it.
+    """
     mm = m.select(F.col("row").alias("_i"), F.col("col").alias("_k"), F.col("val").alias("_m"))
-    vv = v.select(F.col("i").alias("_vi"), F.col("val").alias("_v"))
-    terms = skew_join(mm, vv, "_k", "_vi", "inner", hot=hot)
-    return terms.groupBy("_i").agg(F.sum(F.col("_m") * F.col("_v")).alias("val")).select(
+    vv = v.select("i", "val")
+    terms = skew_join(mm, vv, "_k", "i", "inner", hot=hot)
+    return terms.groupBy("_i").agg(F.sum(F.col("_m") * F.col("val")).alias("val")).select(
         F.col("_i").alias("i"), "val"
     )
 

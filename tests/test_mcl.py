@@ -2,6 +2,8 @@
 
 import itertools
 
+from pyspark.sql import functions as F
+
 from graphloom.operators import clusters as cl
 from graphloom.plans import mcl as mc
 from tests.graphs import CATHEDRAL, KITES, edges_df, nodes_df
@@ -82,3 +84,21 @@ def test_label_recounts_and_sorts_items(spark):
     nodes = spark.createDataFrame([("x", "T2"), ("x", None), ("y", "Y")], "asin string, title string")
     got = {r.cluster_id: (r.size, [tuple(i) for i in r.items]) for r in cl.label(numbered, nodes).collect()}
     assert got == {1: (3, [("x", None), ("x", "T2"), ("y", "Y")])}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from graphloom.plans import pagerank as pr
+
+    edges = edges_df(spark, CATHEDRAL)
+    shuffled = edges.orderBy(F.rand(7)).repartition(5)
+    a, b = mc.mcl(edges), mc.mcl(shuffled)
+    assert [h["cells"] for h in a.history] == [h["cells"] for h in b.history]
+    assert member_sets(a.matrix) == member_sets(b.matrix)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        c = pr.pagerank(shuffled)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    d = pr.pagerank(edges)
+    assert {r.i: round(r.val, 12) for r in c.vector.collect()} == {r.i: round(r.val, 12) for r in d.vector.collect()}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import clusters as cl
-from graphloom.operators import matrix as mx
 from graphloom.plans import mcl as mc
 from graphloom.session import run_folder
 from graphloom.sources import tables as tb
@@ -140,8 +139,6 @@ def write_cluster_file(spark: SparkSession, root: str) -> DataFrame:
     return textio.write_clusters(_labelled(spark, root), out)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["mx"]
-
 
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Python's str.strip() white space: Unicode White_Space plus the separators U+001C..U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
@@ -62,88 +63,95 @@ def format_double(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).when(mant != "", plain).otherwise(s)
 
 
-def format_int(c: Column) -> Column:
-    return c.cast("long").cast("string")
-
-
-def field(c: Column) -> Column:
-    """A text field: null becomes empty."""
-    return F.coalesce(c.cast("string"), F.lit(""))
-
+def join_fields(*cols: Column) -> Column:
+    return F.concat_ws("\t", *cols)
 
-def links_bag(c: Column) -> Column:
-    """A list as `{(a),(b)}`; [] is `{}`, [''] is `{()}`, null is empty."""
-    inner = F.array_join(F.transform(c, lambda x: F.concat(F.lit("("), F.coalesce(x, F.lit("")), F.lit(")"))), ",")
-    return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit("{"), inner, F.lit("}")))
 
+def serialize(c: Column, dtype: T.DataType, top: bool = True) -> Column:
+    """Text form of a value of any type, built from its Spark type.
 
-def items_bag(c: Column, id_field: str = "asin", title_field: str = "title") -> Column:
-    """A list of (asin, title) structs as `{(asin,title),...}`; a null title is empty."""
-    inner = F.array_join(
-        F.transform(
-            c,
-            lambda x: F.concat(
-                F.lit("("), F.coalesce(x[id_field], F.lit("")), F.lit(","), F.coalesce(x[title_field], F.lit("")), F.lit(")")
+    Text as it is, doubles as shortest round-trip decimals, integers plainly,
+    a list as a bag `{(a),(b)}` (a list of structs as `{(a,b),(c,d)}`), a
+    struct as a tuple `(a,b)`, a map as `[k#v,...]`; a null is empty.
+    """
+    if isinstance(dtype, T.StringType):
+        out = c
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        out = format_double(c.cast("double"))
+    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        out = c.cast("long").cast("string")
+    elif isinstance(dtype, T.ArrayType):
+        elem = dtype.elementType
+
+        def one(x):
+            text = serialize(x, elem, top=False)
+            return text if isinstance(elem, T.StructType) else F.concat(F.lit("("), text, F.lit(")"))
+
+        out = F.concat(F.lit("{"), F.array_join(F.transform(c, one), ","), F.lit("}"))
+    elif isinstance(dtype, T.StructType):
+        parts = [serialize(c[f.name], f.dataType, top=False) for f in dtype.fields]
+        out = F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+    elif isinstance(dtype, T.MapType):
+        def entry(e):
+            key = serialize(e["key"], dtype.keyType, top=False)
+            return F.concat(key, F.lit("#"), serialize(e["value"], dtype.valueType, top=False))
+
+        out = F.concat(F.lit("["), F.array_join(F.transform(F.map_entries(c), entry), ","), F.lit("]"))
+    else:
+        out = c.cast("string")
+    return F.coalesce(out, F.lit(""))
+
+
+def text_leaves_break(c: Column, dtype: T.DataType) -> Column:
+    """True when any text inside the value (at any depth) holds a tab, CR or LF."""
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(c.rlike(BREAKS_LINE), F.lit(False))
+    if isinstance(dtype, T.ArrayType):
+        return F.coalesce(F.exists(c, lambda x: text_leaves_break(x, dtype.elementType)), F.lit(False))
+    if isinstance(dtype, T.StructType):
+        tests = [text_leaves_break(c[f.name], f.dataType) for f in dtype.fields]
+        out = F.lit(False)
+        for t in tests:
+            out = out | t
+        return out
+    if isinstance(dtype, T.MapType):
+        return F.coalesce(
+            F.exists(
+                F.map_entries(c),
+                lambda e: text_leaves_break(e["key"], dtype.keyType) | text_leaves_break(e["value"], dtype.valueType),
             ),
-        ),
-        ",",
-    )
-    return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit("{"), inner, F.lit("}")))
-
-
-def join_fields(*cols: Column) -> Column:
-    return F.concat_ws("\t", *cols)
+            F.lit(False),
+        )
+    return F.lit(False)
 
 
-def crawl_line(df_cols) -> Column:
-    """The crawl feed line of a record with asin, title, maker, price, rating, raters, links."""
-    return join_fields(
-        field(df_cols["asin"]),
-        field(df_cols["title"]),
-        field(df_cols["maker"]),
-        F.coalesce(format_double(df_cols["price"]), F.lit("")),
-        F.coalesce(format_double(df_cols["rating"]), F.lit("")),
-        F.coalesce(format_int(df_cols["raters"]), F.lit("")),
-        links_bag(df_cols["links"]),
-    )
+def delimited_line(df, fields, sep: str = "\t") -> Column:
+    """The chosen fields of a row serialized in order and joined by `sep`."""
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    return F.concat_ws(sep, *[serialize(F.col(name), schema[name]) for name in fields])
 
 
-def node_line(df_cols) -> Column:
-    """The node file line: asin, title, maker, price, rating, raters."""
-    return join_fields(
-        field(df_cols["asin"]),
-        field(df_cols["title"]),
-        field(df_cols["maker"]),
-        F.coalesce(format_double(df_cols["price"]), F.lit("")),
-        F.coalesce(format_double(df_cols["rating"]), F.lit("")),
-        F.coalesce(format_int(df_cols["raters"]), F.lit("")),
-    )
+def row_breaks_line(df, fields) -> Column:
+    """True when any chosen field holds a tab, CR or LF in any of its text."""
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    out = F.lit(False)
+    for name in fields:
+        out = out | text_leaves_break(F.col(name), schema[name])
+    return out
 
 
-def breaks_line(*cols: Column) -> Column:
-    """True when any text value (or any element of a text list) holds a tab, CR or LF."""
-    tests = []
-    for c in cols:
-        tests.append(F.coalesce(c.rlike(BREAKS_LINE), F.lit(False)))
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
+CRAWL_FIELDS = ("asin", "title", "maker", "price", "rating", "raters", "links")
+NODE_FIELDS = CRAWL_FIELDS[:6]
 
 
-def list_breaks_line(c: Column) -> Column:
-    return F.coalesce(F.exists(c, lambda x: F.coalesce(x.rlike(BREAKS_LINE), F.lit(False))), F.lit(False))
+def crawl_line(df) -> Column:
+    """The crawl feed line of a record: asin, title, maker, price, rating, raters, links."""
+    return delimited_line(df, CRAWL_FIELDS)
 
 
-def items_break_line(c: Column, id_field: str = "asin", title_field: str = "title") -> Column:
-    return F.coalesce(
-        F.exists(
-            c,
-            lambda x: F.coalesce(x[id_field].rlike(BREAKS_LINE), F.lit(False))
-            | F.coalesce(x[title_field].rlike(BREAKS_LINE), F.lit(False)),
-        ),
-        F.lit(False),
-    )
+def node_line(df) -> Column:
+    """The node file line: asin, title, maker, price, rating, raters."""
+    return delimited_line(df, NODE_FIELDS)
 
 
 def strip_cr(c: Column) -> Column:

@@ -173,14 +173,26 @@ def write_lines(lines: DataFrame, out: str, line_col: str = "line") -> None:
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(out)
 
 
+def write_delimited(df: DataFrame, out: str, fields, keep=(), sep: str = "\t") -> DataFrame:
+    """Write the chosen fields of every row as one delimited line, replacing `out`.
+
+    Values are serialized from their types (see `serialize`); a value that
+    would break a line fails the write before anything is written.  Returns
+    `(*keep, line)` rows.
+    """
+    check_writable(df, tx.row_breaks_line(df, fields))
+    lined = df.select(*keep, tx.delimited_line(df, fields, sep).alias("line"))
+    write_lines(lined, out)
+    return lined
+
+
 def node_lines(nodes: DataFrame) -> DataFrame:
     return nodes.select(tx.node_line(nodes).alias("line"))
 
 
 def write_nodes(nodes: DataFrame, out: str) -> DataFrame:
-    """Write the node file (asin, title, maker, price, rating, raters); returns its lines."""
-    check_writable(nodes, tx.breaks_line(F.col("asin"), F.col("title"), F.col("maker")))
-    write_lines(node_lines(nodes), out)
+    """Write the node file (asin, title, maker, price, rating, raters); returns its lines read back."""
+    write_delimited(nodes, out, tx.NODE_FIELDS)
     return nodes.sparkSession.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -189,39 +201,27 @@ def crawl_lines(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def crawl_breaks(records: DataFrame) -> Column:
-    return tx.breaks_line(F.col("asin"), F.col("title"), F.col("maker")) | tx.list_breaks_line(F.col("links"))
+    return tx.row_breaks_line(records, tx.CRAWL_FIELDS)
 
 
 def write_crawl(records: DataFrame, out: str, *keep: str) -> DataFrame:
     """Write crawl feed lines for every record; returns `(*keep, line)`."""
-    check_writable(records, crawl_breaks(records))
-    lined = crawl_lines(records, *keep)
-    write_lines(lined, out)
-    return lined
+    return write_delimited(records, out, tx.CRAWL_FIELDS, keep)
 
 
 def edge_lines(edges: DataFrame) -> DataFrame:
-    return edges.select(tx.join_fields(tx.field(F.col("src")), tx.field(F.col("dst"))).alias("line"))
+    return edges.select(tx.delimited_line(edges, ("src", "dst")).alias("line"))
 
 
 def write_edges(edges: DataFrame, out: str) -> None:
-    check_writable(edges, tx.breaks_line(F.col("src"), F.col("dst")))
-    write_lines(edge_lines(edges), out)
+    write_delimited(edges, out, ("src", "dst"))
 
 
 def cluster_lines(clusters: DataFrame) -> DataFrame:
-    """`(cluster_id, line)`: id, size and the items bag joined by tabs."""
-    return clusters.select(
-        "cluster_id",
-        tx.join_fields(
-            F.col("cluster_id").cast("string"), F.col("size").cast("string"), tx.items_bag(F.col("items"))
-        ).alias("line"),
-    )
+    """`(cluster_id, line)`: id, size and the items bag `{(asin,title),...}` joined by tabs."""
+    return clusters.select("cluster_id", tx.delimited_line(clusters, ("cluster_id", "size", "items")).alias("line"))
 
 
 def write_clusters(clusters: DataFrame, out: str) -> DataFrame:
     """Write the cluster file; fails without output on a line-breaking asin or title."""
-    check_writable(clusters, tx.items_break_line(F.col("items")))
-    lined = cluster_lines(clusters)
-    write_lines(lined, out)
-    return lined
+    return write_delimited(clusters, out, ("cluster_id", "size", "items"), ("cluster_id",))

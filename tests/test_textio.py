@@ -136,3 +136,20 @@ def test_line_numbers_of_split_files(spark, tmp_path):
         by_file.setdefault(r.path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
     for name, rows in texts.items():
         assert by_file[name] == {i + 1: line for i, line in enumerate(rows)}
+
+
+def test_serializer_covers_tuples_maps_and_nested_bags(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from graphloom.functions import text as tx
+
+    df = spark.createDataFrame(
+        [(1, {"k": 2.5}, ("a", 3), [("x", [1, 2])], None)],
+        "id long, m map<string,double>, t struct<s:string,n:int>, "
+        "b array<struct<s:string,l:array<int>>>, z string",
+    )
+    line = df.select(tx.delimited_line(df, ["id", "m", "t", "b", "z"]).alias("line")).first().line
+    assert line == "1\t[k#2.5]\t(a,3)\t{(x,{(1),(2)})}\t"
+    bad = df.withColumn("m", F.create_map(F.lit("k\tey"), F.lit(1.0)))
+    with pytest.raises(textio.LineBreakingValue):
+        textio.write_delimited(bad, str(tmp_path / "never"), ["id", "m"])

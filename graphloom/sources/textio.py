@@ -225,3 +225,11 @@ def cluster_lines(clusters: DataFrame) -> DataFrame:
 def write_clusters(clusters: DataFrame, out: str) -> DataFrame:
     """Write the cluster file; fails without output on a line-breaking asin or title."""
     return write_delimited(clusters, out, ("cluster_id", "size", "items"), ("cluster_id",))
+
+
+def read_files(spark: SparkSession, path: str, kind: str, folder: str | None = None) -> DataFrame:
+    """Typed rows of stored text files at `path`: kind is 'nodes', 'crawl', 'edges' or 'clusters'."""
+    readers = {"nodes": read_nodes, "crawl": read_crawl, "edges": read_edges, "clusters": read_clusters}
+    if kind not in readers:
+        raise ValueError(f"kind must be one of {sorted(readers)}")
+    return readers[kind](lines_of_files(spark, path, folder=folder))

@@ -28,7 +28,7 @@ def test_node_file_round_trip(spark, tmp_path):
     assert "0012345678\t Ödön & Co (2nd): \"x\"\tM\t12.49\t4.0\t3" in written
     assert "B000A1B2C3\t\t\t\t10000000.0\t" in written
     assert "00123456X\tt\tm\t0.0001\t25.0\t2147483647" in written
-    back = textio.read_nodes(textio.lines_of_files(spark, out))
+    back = textio.read_files(spark, out, "nodes")
     got = sorted(tuple(r)[2:] for r in back.collect())
     want = sorted((a, t, m or None, p, r, k) for a, t, m, p, r, k in nodes.collect())
     assert got == want

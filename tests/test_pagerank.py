@@ -25,7 +25,8 @@ def test_kites_stops_after_two_rounds(spark):
     assert [round(h["max_diff"], 6) for h in run.history] == [0.026562, 0.001882]
     assert round(got["4"], 6) == round(got["5"], 6) == 0.149681
     assert all(round(got[str(k)], 6) == 0.116773 for k in (1, 2, 3, 6, 7, 8))
-    assert [r.asin for r in rows][:2] == ["4", "5"]
+    # 4 and 5 tie (equal to the last bits), so only the pair heads the sorted report
+    assert {r.asin for r in rows[:2]} == {"4", "5"}
 
 
 def test_kites_three_fixed_steps(spark):

@@ -66,29 +66,8 @@ def hot_keys(df: DataFrame, key: str, total: int | None = None) -> list[tuple[ob
     return [(r[0], max(2, min(max_salts, math.ceil(r[1] / threshold) + 1))) for r in rows]
 
 
-def skew_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    how: str = "inner",
-    hot: list[tuple[object, int]] | None = None,
-) -> DataFrame:
-    """Join `big` and `small` on `big[big_key] == small[small_key]`.
-
-    Column names of the two sides must be disjoint.  `how` is one of inner,
-    left, left_semi, left_anti (the big side is the left side).  `hot` may
-    pass a precomputed `hot_keys(big, big_key)` for loop-invariant inputs.
-    """
-    if hot is None:
-        hot = hot_keys(big, big_key)
-    if not hot:
-        return big.join(small, big[big_key] == small[small_key], how)
-
-    spark = big.sparkSession
-    key_type = big.schema[big_key].dataType
-    hot = [h for h in hot if h[0] is not None]
-    hot_df = F.broadcast(
+def _hot_frame(spark, hot, key_type):
+    return F.broadcast(
         spark.createDataFrame(
             hot,
             T.StructType(
@@ -96,19 +75,39 @@ def skew_join(
             ),
         )
     )
-    big_cols = big.columns
-    salted_big = (
-        big.join(hot_df, big[big_key] == hot_df["_hot_key"], "left")
+
+
+def salt_big(big: DataFrame, key: str, hot: list[tuple[object, int]]) -> DataFrame:
+    """Add `_salt_b`: 0 for ordinary keys, a content hash modulo the key's salt count for hot ones.
+
+    The salt is a deterministic function of the row, so a recomputed task
+    assigns the same salts.
+    """
+    hot = [h for h in hot if h[0] is not None]
+    if not hot:
+        return big.withColumn("_salt_b", F.lit(0))
+    hot_df = _hot_frame(big.sparkSession, hot, big.schema[key].dataType)
+    cols = big.columns
+    return (
+        big.join(hot_df, big[key] == hot_df["_hot_key"], "left")
         .withColumn(
             "_salt_b",
             F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col("_salts")).cast("int")
+                F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_salts")).cast("int")
             ),
         )
         .drop("_hot_key", "_salts")
     )
-    salted_small = (
-        small.join(hot_df, small[small_key] == hot_df["_hot_key"], "left")
+
+
+def salt_small(small: DataFrame, key: str, hot: list[tuple[object, int]]) -> DataFrame:
+    """Add `_salt_s`, replicating each row of a hot key once per salt (0 for ordinary keys)."""
+    hot = [h for h in hot if h[0] is not None]
+    if not hot:
+        return small.withColumn("_salt_s", F.lit(0))
+    hot_df = _hot_frame(small.sparkSession, hot, small.schema[key].dataType)
+    return (
+        small.join(hot_df, small[key] == hot_df["_hot_key"], "left")
         .withColumn(
             "_salt_s",
             F.explode(
@@ -119,9 +118,35 @@ def skew_join(
         )
         .drop("_hot_key", "_salts")
     )
-    joined = salted_big.join(
-        salted_small,
-        (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt_b"] == salted_small["_salt_s"]),
-        how,
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner") -> DataFrame:
+    """Join a `salt_big` side with a `salt_small` side on key and salt."""
+    joined = big.join(
+        small, (big[big_key] == small[small_key]) & (big["_salt_b"] == small["_salt_s"]), how
     )
     return joined.drop("_salt_b", "_salt_s")
+
+
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    hot: list[tuple[object, int]] | None = None,
+) -> DataFrame:
+    """Join `big` and `small` on `big[big_key] == small[small_key]`.
+
+    Column names of the two sides must be disjoint.  `how` is one of inner,
+    left, left_semi, left_anti (the big side is the left side).  `hot` may
+    pass a precomputed `hot_keys(big, big_key)` for loop-invariant inputs;
+    loops that reuse the big side should salt it once with `salt_big` and
+    call `salted_join` instead.
+    """
+    if hot is None:
+        hot = hot_keys(big, big_key)
+    hot = [h for h in hot if h[0] is not None]
+    if not hot:
+        return big.join(small, big[big_key] == small[small_key], how)
+    return salted_join(salt_big(big, big_key, hot), salt_small(small, small_key, hot), big_key, small_key, how)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.operators.joins import skew_join
+from graphloom.operators.joins import salt_big, salt_small, salted_join, skew_join
 
 AXES = ("col", "row")
 
@@ -115,6 +115,27 @@ def matvec(m: DataFrame, v: DataFrame, hot=None) -> DataFrame:
     )
 
 
+def prepare_matvec(m: DataFrame, hot, partitions: int) -> DataFrame:
+    """A matrix laid out for repeated `matvec_prepared` calls: salted once on its hot
+    columns and hash-partitioned by column (and salt), ready to persist."""
+    mm = m.select(F.col("row").alias("_i"), F.col("col").alias("_k"), F.col("val").alias("_m"))
+    if not hot:
+        return mm.repartition(partitions, "_k")
+    return salt_big(mm, "_k", hot).repartition(partitions, "_k", "_salt_b")
+
+
+def matvec_prepared(prepared: DataFrame, v: DataFrame, hot) -> DataFrame:
+    """`matvec` over a `prepare_matvec` matrix: only the vector is shuffled each call."""
+    vv = v.select("i", "val")
+    if hot:
+        terms = salted_join(prepared, salt_small(vv, "i", hot), "_k", "i")
+    else:
+        terms = prepared.join(vv, prepared["_k"] == vv["i"], "inner")
+    return terms.groupBy("_i").agg(F.sum(F.col("_m") * F.col("val")).alias("val")).select(
+        F.col("_i").alias("i"), "val"
+    )
+
+
 def _axis_totals(m: DataFrame, axis: str, total: F.Column, method: str) -> DataFrame:
     """Attach `_total`, an aggregate over each cell's row or column."""
     _check_axis(axis)

@@ -111,3 +111,24 @@ def test_self_loop_matrix_uses_in_degree(spark):
     assert sums["a"] == pytest.approx(2 / 3) and sums["b"] == pytest.approx(1.5) and sums["c"] == pytest.approx(0.5)
     out = gr.transition_matrix_self_loops(edges_df(spark, CATHEDRAL), degree="out")
     assert all(round(r.s, 9) == 1.0 for r in out.groupBy("col").agg(F.sum("val").alias("s")).collect())
+
+
+def test_salted_rounds_equal_plain_rounds(spark):
+    from graphloom.operators import joins
+    from graphloom.plans import reach as rc
+
+    # a hub destination and a hub source, so both loop-invariant joins have hot keys
+    pairs = CATHEDRAL + [(k, 1) for k in range(2, 16)] + [(1, k) for k in range(16, 40)] + [(k, 16) for k in range(17, 40)]
+    edges = edges_df(spark, pairs)
+    seeds = spark.createDataFrame([("1",)], "asin string")
+    plain = {r.i: round(r.val, 12) for r in pr.pagerank(edges).vector.collect()}
+    plain_reach = {tuple(r) for r in rc.reach(edges, seeds).collect()}
+    spark.conf.set(joins.KEY_ROWS_CONF, "3")
+    try:
+        assert joins.hot_keys(edges, "src")
+        salted = {r.i: round(r.val, 12) for r in pr.pagerank(edges).vector.collect()}
+        salted_reach = {tuple(r) for r in rc.reach(edges, seeds).collect()}
+    finally:
+        spark.conf.unset(joins.KEY_ROWS_CONF)
+    assert salted == plain
+    assert salted_reach == plain_reach

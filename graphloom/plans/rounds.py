@@ -11,6 +11,8 @@ the round's rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ class RoundStore:
 
     def save_round(self, t: int, df: DataFrame, *metrics) -> dict:
         """Write round `t`; return the observed `rows` count and `metrics` of the written rows."""
-        obs = Observation(f"round_{t}")
+        obs = Observation(f"round_{t}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("overwrite").parquet(
             self.round_path(t)
         )

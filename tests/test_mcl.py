@@ -102,3 +102,20 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     d = pr.pagerank(edges)
     assert {r.i: round(r.val, 12) for r in c.vector.collect()} == {r.i: round(r.val, 12) for r in d.vector.collect()}
+
+
+def test_salted_expansion_equals_plain(spark):
+    from graphloom.operators import joins
+
+    # one hub destination gives M0 a hot row
+    pairs = CATHEDRAL + [(k, 1) for k in range(2, 16)]
+    edges = edges_df(spark, pairs)
+    plain = [mc.mcl(edges, max_iter=4, cell_ratio=None, regularized=r) for r in (False, True)]
+    spark.conf.set(joins.KEY_ROWS_CONF, "3")
+    try:
+        salted = [mc.mcl(edges, max_iter=4, cell_ratio=None, regularized=r) for r in (False, True)]
+    finally:
+        spark.conf.unset(joins.KEY_ROWS_CONF)
+    for p, s in zip(plain, salted):
+        assert [h["cells"] for h in p.history] == [h["cells"] for h in s.history]
+        assert member_sets(p.matrix) == member_sets(s.matrix)

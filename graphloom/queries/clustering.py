@@ -140,7 +140,7 @@ def write_cluster_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+# Oracle SQL (DuckDB, tables registered as views under their names) stating what each query returns; the tests compare with it.
 
 _CLUSTERS = """(SELECT DISTINCT list(col ORDER BY col) AS members
   FROM matrix_cells WHERE matrix = 'mcl_result' GROUP BY "row")"""

@@ -125,7 +125,7 @@ def pagerank_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).orderBy(F.desc("pagerank"), F.asc("asin"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+# Oracle SQL (DuckDB, tables registered as views under their names) stating what each query returns; the tests compare with it.
 
 MATRIX_SCALE_SQL = """
 SELECT "row", col, val * 0.85 AS val FROM matrix_cells WHERE matrix = 'cooccur_a'

@@ -54,7 +54,7 @@ def pagerank_init(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/start").select("i", F.col("val").cast("double"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+# Oracle SQL (DuckDB, tables registered as views under their names) stating what each query returns; the tests compare with it.
 # The rounds are unrolled into one CTE per round; the stop rule picks the final one.
 
 

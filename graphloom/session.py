@@ -47,11 +47,16 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    checkpoint = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+        checkpoint = sc.getCheckpointDir()
+        master = sc.master
+    except Exception:
+        sc, checkpoint, master = None, None, spark.conf.get("spark.master", "")
+    checkpoint = checkpoint or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir (or graphloom.work.dir) to a shared folder "
             "before running iterative jobs on a cluster"

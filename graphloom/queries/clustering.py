@@ -23,7 +23,11 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 def clusters_job(
     edges: DataFrame, nodes: DataFrame, out: str, *, min_size: int = 3, stats: str = "quantiles", **options
 ) -> tuple[DataFrame, mc.MclRun]:
-    """MCL, then numbered, filtered, labelled clusters written to `out/clusters` with size statistics."""
+    """MCL, then numbered, filtered, labelled clusters written to `out/clusters`.
+
+    Size statistics go to `out/stats` and the round history (cells per
+    round, why the run stopped) to `out/history`.
+    """
     run = mc.mcl(edges, folder=f"{out}/rounds", **options)
     numbered = cl.number(cl.extract(run.matrix), folder=f"{out}/numbering")
     labelled = cl.label(cl.with_size(numbered, min_size), nodes)
@@ -31,6 +35,7 @@ def clusters_job(
     table = edges.sparkSession.read.parquet(f"{out}/clusters")
     summary = cl.size_quantiles(table) if stats == "quantiles" else cl.size_mean(table)
     summary.write.mode("overwrite").parquet(f"{out}/stats")
+    run.history_frame().write.mode("overwrite").parquet(f"{out}/history")
     return table, run
 
 

@@ -156,7 +156,7 @@ def node_line(df) -> Column:
 
 def strip_cr(c: Column) -> Column:
     """Remove one trailing CR."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def nth_field(fields: Column, n: int) -> Column:

@@ -153,3 +153,9 @@ def test_serializer_covers_tuples_maps_and_nested_bags(spark, tmp_path):
     bad = df.withColumn("m", F.create_map(F.lit("k\tey"), F.lit(1.0)))
     with pytest.raises(textio.LineBreakingValue):
         textio.write_delimited(bad, str(tmp_path / "never"), ["id", "m"])
+
+
+def test_only_one_trailing_cr_is_removed(spark):
+    rows = ["a\tT\tM\t1\t1\t1\t{}\r\r", "b\tT\tM\t1\t1\t1\t{}\r"]
+    got = {r.asin: r.links for r in textio.read_crawl(lines(spark, rows, "crawl")).collect()}
+    assert got == {"a": None, "b": []}

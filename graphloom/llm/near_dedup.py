@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.components import components
+from graphloom.llm.rows import only
 from graphloom.llm.scratch import Scratch
 from graphloom.llm.text import scramble, shingle_sets
 
@@ -211,3 +212,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
+    """`docs` with one row of each group of near-duplicates; all columns stay, and so do texts without words."""
+    kept = near_duplicates(docs, similarity).where("kept")
+    group = F.when(F.col("n_shingles") == 0, F.col("text_key"))
+    one = kept.groupBy("doc_id", group.alias("blank")).agg(F.min("text_key").alias("text_key"))
+    return only(docs, one.select("doc_id", "text_key"))

@@ -13,6 +13,7 @@ from graphloom.llm import (
     near_dedup,
     page_text,
     piece_bpe,
+    resampling,
     sharding,
     toxicity,
     vector_dedup,
@@ -42,6 +43,16 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that read most like those labelled good, as many as the labels let expect."""
+    labels = table(spark, folder, "labels").where(~_held_out())
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    drawn = resampling.resample(
+        table(spark, folder, "documents"), labels.where("quality = 1"), 1.0 if share is None else share
+    )
+    return drawn.select("doc_id", "importance", "draw", F.lit(True).alias("kept"))
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of stored vectors that point almost the same way."""
     return vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), similarity=0.9)

@@ -16,6 +16,8 @@ SHINGLE = 5
 CHUNK_BYTES = 1 << 20
 
 _SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+_KIND = np.where(_SPACE, 0, 1)
+_KIND[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20240229)
@@ -56,7 +58,7 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about CHUNK_BYTES together; a longer text is a range of its own."""
     first, n = 0, len(offsets) - 1
     while first < n:
@@ -66,17 +68,23 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word (n + 1 values)."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, signs_apart: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the index of its first word (n + 1 values).
+
+    With `signs_apart`, runs of ASCII punctuation are words of their own.
+    """
     start, end = int(offsets[0]), int(offsets[-1])
     data, offsets = data[start:end], offsets - start
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     power, inverse = _power_tables(len(data))
     space = _SPACE[data]
-    before = np.concatenate(([True], space[:-1]))
+    cut = np.diff(_KIND[data]) != 0 if signs_apart else np.diff(space)
+    before = np.concatenate(([True], cut))
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
-    after = np.concatenate((space[1:], [True]))
+    after = np.concatenate((cut, [True]))
     after[offsets[1:][offsets[1:] > 0] - 1] = True
     first, last = np.flatnonzero(~space & before), np.flatnonzero(~space & after)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64)))
@@ -87,7 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
     data, offsets = string_buffers(column)
-    for a, b in _chunks(offsets):
+    for a, b in chunks(offsets):
         words, bounds = word_hashes(data, offsets[a : b + 1])
         runs = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
         for k in range(SHINGLE):

@@ -3,17 +3,20 @@
 1. One pass over the whole texts gives each document the id of its shingle set
    and one key per band of universal-hash minima.  Documents with equal sets
    become one vertex, so large groups of copies shrink before anything else.
-2. Sets that share a band key are candidates.  Each is first compared with the
-   partner it shares most keys with; the verified links are joined up.
-3. Candidates that still lie in different components are all compared too, so
-   no candidate link is lost, while a large group that is already joined costs
-   nothing more.
+2. Sets that share a band key are candidates.  Each is first compared with one
+   leader among its partners; the verified links are joined up.
+3. Sets that still have candidates in other components are compared with every
+   one of those sets that shares one of their rarest shingles.  Two sets that are
+   similar enough always do, while a passage that many different documents share
+   pairs none of them, and a group that is already joined costs nothing more.
 4. Links are confirmed on the full shingle sets before they count.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -26,71 +29,107 @@ from graphloom.llm.scratch import Scratch
 from graphloom.llm.text import scramble, shingle_sets
 
 #: Minima per band and bands: a pair at similarity 0.75 shares a key with probability 0.9999.
-BAND_ROWS, BANDS = 5, 36
-_ROWS_AT_ONCE = 1024
+BANDING = (5, 36)
+#: Counters that order shingles from rare to common; any order gives the same links.
+COUNTERS = 1 << 18
+#: Rounds in which every set is compared with one leader before all open candidates are.
+LEADER_ROUNDS = 2
+_CELLS_AT_ONCE = 1 << 18
 
 
-def _hash_family() -> tuple[np.ndarray, np.ndarray]:
-    """Multipliers and offsets of the universal hashes x -> a * x + b modulo 2**32."""
-    random = np.random.default_rng(750)
-    a = random.integers(0, 2**31, BAND_ROWS * BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    return a, random.integers(0, 2**32, BAND_ROWS * BANDS, dtype=np.uint32)
+class MinHash:
+    """Minima of universal hashes x -> a * x + b modulo 2**32, joined to one key per band."""
 
+    def __init__(self, rows: int, bands: int):
+        random = np.random.default_rng([rows, bands])
+        self.rows, self.bands = rows, bands
+        self.a = random.integers(0, 2**31, rows * bands, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.b = random.integers(0, 2**32, rows * bands, dtype=np.uint32)
 
-def _minima(shingles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    low = np.full(len(a), 2**32 - 1, np.uint32)
-    for s in range(0, len(x), _ROWS_AT_ONCE):
-        low = np.minimum(low, (x[s : s + _ROWS_AT_ONCE] * a + b).min(axis=0))
-    return low
+    def minima(self, shingles: np.ndarray) -> np.ndarray:
+        x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+        low = np.full(len(self.a), 2**32 - 1, np.uint32)
+        step = max(1, _CELLS_AT_ONCE // len(self.a))
+        for s in range(0, len(x), step):
+            low = np.minimum(low, (x[s : s + step] * self.a + self.b).min(axis=0))
+        return low
 
+    def keys(self, sets: list[np.ndarray]) -> np.ndarray:
+        """64-bit keys, one row per set and one column per band; keys of different bands differ."""
+        if not sets:
+            return np.empty((0, self.bands), np.int64)
+        parts = np.stack([self.minima(s) for s in sets]).reshape(len(sets), self.bands, self.rows).astype(np.uint64)
+        keys = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), parts.shape[:2])
+        for r in range(self.rows):
+            keys = scramble(keys + parts[:, :, r])
+        return keys.view(np.int64)
 
-def _band_keys(minima: np.ndarray) -> np.ndarray:
-    """One 64-bit key per text and band; keys of different bands differ."""
-    parts = minima.reshape(len(minima), BANDS, BAND_ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
-    for r in range(BAND_ROWS):
-        keys = scramble(keys + parts[:, :, r])
-    return keys.view(np.int64)
+
+def _lists(values: np.ndarray, lengths) -> pa.ListArray:
+    ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
 def _fingerprints(batches):
-    a, b = _hash_family()
+    banding = MinHash(*BANDING)
     for batch in batches:
-        sets, minima, sizes = [], [], []
+        ids, keys, sizes = [], [np.empty(0, np.int64)], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             if len(shingles):
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
-                sets.append(int.from_bytes(digest, "little", signed=True))
-                minima.append(_minima(shingles, a, b))
+                ids.append(int.from_bytes(digest, "little", signed=True))
+                keys.append(banding.keys([shingles])[0])
             else:
-                sets.append(None)
-        keys = _band_keys(np.stack(minima)).ravel() if minima else np.empty(0, np.int64)
-        has = np.array([s is not None for s in sets], dtype=bool)
-        ends = np.concatenate(([0], np.cumsum(has) * BANDS)).astype(np.int32)
+                ids.append(None)
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
                 "text_key": batch.column("text_key"),
                 "n_shingles": pa.array(sizes, pa.int64()),
-                "set_id": pa.array(sets, pa.int64()),
-                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)),
+                "set_id": pa.array(ids, pa.int64()),
+                "bands": _lists(np.concatenate(keys), [banding.bands if n else 0 for n in sizes]),
             }
         )
 
 
 def _sets(batches):
     for batch in batches:
-        arrays = list(shingle_sets(batch.column("text")))
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in arrays]))).astype(np.int32)
-        values = np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
-        yield pa.record_batch(
-            {
-                "set_id": batch.column("set_id"),
-                "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
-            }
-        )
+        sets = list(shingle_sets(batch.column("text")))
+        values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+        yield pa.record_batch({"set_id": batch.column("set_id"), "shingles": _lists(values, [len(s) for s in sets])})
+
+
+def _open_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.asarray(s).view(np.uint64) for s in batch.column("shingles").to_numpy(zero_copy_only=False)]
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def _count_shingles(batches):
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for s in _open_sets(batch):
+            np.add.at(counts, _counter(s), 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": pa.array(used), "n": pa.array(counts[used])})
+
+
+def _rare_keys(counts: np.ndarray, similarity: float):
+    """The rarest shingles of each set, so many that two sets this similar must share one."""
+
+    def keys(batches):
+        for batch in batches:
+            rare = []
+            for s in _open_sets(batch):
+                order = np.lexsort((s, counts[_counter(s)]))
+                rare.append(s[order[: len(s) - math.ceil(similarity * len(s)) + 1]].view(np.int64))
+            values = np.concatenate([np.empty(0, np.int64), *rare])
+            yield pa.record_batch({"set_id": batch.column("set_id"), "keys": _lists(values, [len(r) for r in rare])})
+
+    return keys
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -112,6 +151,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     )
 
 
+def _leader_pairs(members: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """One pair (a, b) per set: with the leader of another component that it shares most keys with.
+
+    The leader of a key is the member that meets most others over all its keys,
+    which in a family of edited copies is the text they were made from.
+    """
+    count = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    count = count.select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"), "size")
+    met = members.join(count, F.col("key") == F.col("k")).groupBy("set_id").agg(F.sum("size").alias("met"))
+    met = met.select(F.col("set_id").bitwiseXOR(F.lit(0)).alias("s"), "met")
+    counted = scratch.save(name, members.join(met, F.col("set_id") == F.col("s")).drop("s"))
+    leader = counted.groupBy("key").agg(F.max(F.struct("met", "set_id", "component")).alias("lead"))
+    leader = leader.select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"), "lead")
+    return (
+        counted.join(leader, F.col("key") == F.col("k"))
+        .where("component != lead.component")
+        .groupBy("set_id", F.col("lead.set_id").alias("leader"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("set_id").alias("a"))
+        .agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
+    )
+
+
+def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members with their new components, of the keys that still hold more than one."""
+    now = members.drop("component").join(groups, F.col("set_id") == F.col("id"), "left")
+    now = now.select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("low != high").select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"))
+    return now.join(mixed, F.col("key") == F.col("k")).drop("k")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """One row per row of `docs` (doc_id, text): its group of near-duplicates.
 
@@ -133,12 +204,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     found = prints.where("set_id is not null")
     keys = found.select("set_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    shared = shared.where("low != high").select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"))
     members = scratch.save(
-        "members",
-        keys.join(shared.where("low != high").select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"), "low"),
-                  F.col("key") == F.col("k"))
-        .select("key", "set_id", "low")
-        .distinct(),
+        "members", keys.join(shared, F.col("key") == F.col("k")).select("key", "set_id").distinct()
     )
     sources = (
         found.join(members.select("set_id").distinct(), "set_id", "left_semi")
@@ -156,30 +224,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         .dropDuplicates(["set_id"]),
     )
 
-    closest = (
-        members.where("set_id != low")
-        .groupBy("set_id", "low")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col("set_id").alias("a"))
-        .agg(F.max_by("low", F.struct("n", "low")).alias("b"))
-    )
-    links = scratch.save("links", _verified(closest, sets, similarity))
-    groups = components(links, scratch, "first")
-
     sizes = sets.select("set_id", F.size("shingles").alias("n"))
     labelled = scratch.save(
-        "labelled",
-        members.join(groups, F.col("set_id") == F.col("id"), "left")
-        .join(sizes, "set_id")
-        .select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component")),
-    )
-    open_keys = (
-        labelled.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select(F.col("key").bitwiseXOR(F.lit(0)).alias("k"))
+        "open-0", members.join(sizes, "set_id").select("key", "set_id", "n", F.col("set_id").alias("component"))
     )
-    rest = scratch.save("rest", labelled.join(open_keys, F.col("key") == F.col("k")).drop("k"))
+    links = []
+    for step in range(1, LEADER_ROUNDS + 1):
+        pairs = _leader_pairs(labelled, scratch, f"counted-{step}")
+        links.append(scratch.save(f"links-{step}", _verified(pairs, sets, similarity)))
+        groups = components(functools.reduce(DataFrame.union, links), scratch, f"groups-{step}")
+        labelled = scratch.save(f"open-{step}", _still_open(labelled, groups))
+        scratch.drop(f"open-{step - 1}", f"counted-{step}")
+    alone = labelled.groupBy(F.col("set_id").alias("s")).agg(F.max("n").alias("n"), F.max("component").alias("component"))
+    left = scratch.save("left", sets.join(alone, F.col("set_id") == F.col("s")).select("set_id", "shingles"))
+    counts = np.zeros(COUNTERS, np.int64)
+    seen = left.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    for r in seen.collect():  # at most COUNTERS rows
+        counts[r["counter"]] = r["n"]
+    fine = left.mapInArrow(_rare_keys(counts, similarity), "set_id long, keys array<long>")
+    fine = fine.select("set_id", F.explode("keys").alias("key"))
+    fine = scratch.save("fine", fine.join(alone, F.col("set_id") == F.col("s")).drop("s"))
+    rest = scratch.save("rest", _still_open(fine, groups))
     x, y = rest.alias("x"), rest.alias("y")
     pairs = (
         x.join(y, F.col("x.key") == F.col("y.key"))
@@ -192,7 +257,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     final = components(
         more.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))), scratch, "final"
     )
-    scratch.drop("sets", "members", "labelled", "rest")
+    scratch.drop("sets", "members", "left", "fine", "rest", f"open-{LEADER_ROUNDS}")
 
     vertices = found.groupBy("set_id").agg(F.min("doc_id").alias("low_id"))
     named = vertices.join(final, F.col("set_id") == F.col("id"), "left").select(

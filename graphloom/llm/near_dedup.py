@@ -5,10 +5,10 @@
    become one vertex, so large groups of copies shrink before anything else.
 2. Sets that share a band key are candidates.  Each is first compared with one
    leader among its partners; the verified links are joined up.
-3. Sets that still have candidates in other components are compared with every
-   one of those sets that shares one of their rarest shingles.  Two sets that are
-   similar enough always do, while a passage that many different documents share
-   pairs none of them, and a group that is already joined costs nothing more.
+3. Sets that still have candidates in other components are banded again with
+   longer bands, and all pairs that share one of those keys and whose bit sketches
+   agree well enough are compared too.  A large group that is already joined, or
+   whose texts share only a passage, costs little more.
 4. Links are confirmed on the full shingle sets before they count.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ from graphloom.llm.text import scramble, shingle_sets
 
 #: Minima per band and bands: a pair at similarity 0.75 shares a key with probability 0.9999.
 BANDING = (5, 36)
-#: Counters that order shingles from rare to common; any order gives the same links.
-COUNTERS = 1 << 18
+#: The longer bands for what the leaders leave open: 0.999 at 0.75.  One bit of each of their
+#: minima also goes into a sketch; a pair may differ in as many bits as 0.75 allows, plus 3.3
+#: standard deviations.
+FINE_BANDING = (8, 128)
+_BITS = FINE_BANDING[0] * FINE_BANDING[1]
 #: Rounds in which every set is compared with one leader before all open candidates are.
 LEADER_ROUNDS = 2
 _CELLS_AT_ONCE = 1 << 18
@@ -54,11 +58,9 @@ class MinHash:
             low = np.minimum(low, (x[s : s + step] * self.a + self.b).min(axis=0))
         return low
 
-    def keys(self, sets: list[np.ndarray]) -> np.ndarray:
-        """64-bit keys, one row per set and one column per band; keys of different bands differ."""
-        if not sets:
-            return np.empty((0, self.bands), np.int64)
-        parts = np.stack([self.minima(s) for s in sets]).reshape(len(sets), self.bands, self.rows).astype(np.uint64)
+    def keys(self, minima: np.ndarray) -> np.ndarray:
+        """64-bit keys, one row per row of minima and one column per band; keys of different bands differ."""
+        parts = minima.reshape(len(minima), self.bands, self.rows).astype(np.uint64)
         keys = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), parts.shape[:2])
         for r in range(self.rows):
             keys = scramble(keys + parts[:, :, r])
@@ -79,7 +81,7 @@ def _fingerprints(batches):
             if len(shingles):
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
                 ids.append(int.from_bytes(digest, "little", signed=True))
-                keys.append(banding.keys([shingles])[0])
+                keys.append(banding.keys(banding.minima(shingles)[None])[0])
             else:
                 ids.append(None)
         yield pa.record_batch(
@@ -100,36 +102,29 @@ def _sets(batches):
         yield pa.record_batch({"set_id": batch.column("set_id"), "shingles": _lists(values, [len(s) for s in sets])})
 
 
-def _open_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.asarray(s).view(np.uint64) for s in batch.column("shingles").to_numpy(zero_copy_only=False)]
-
-
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
-
-
-def _count_shingles(batches):
-    counts = np.zeros(COUNTERS, np.int64)
+def _fine_keys(batches):
+    banding = MinHash(*FINE_BANDING)
     for batch in batches:
-        for s in _open_sets(batch):
-            np.add.at(counts, _counter(s), 1)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": pa.array(used), "n": pa.array(counts[used])})
-
-
-def _rare_keys(counts: np.ndarray, similarity: float):
-    """The rarest shingles of each set, so many that two sets this similar must share one."""
+        sets = [np.asarray(s).view(np.uint64) for s in batch.column("shingles").to_numpy(zero_copy_only=False)]
+        if not sets:
+            continue
+        minima = np.stack([banding.minima(s) for s in sets])
+        sketch = np.packbits((minima >> np.uint32(10) & np.uint32(1)).astype(bool), axis=1).view(np.int64)
+        yield pa.record_batch(
+            {
+                "set_id": batch.column("set_id"),
+                "bands": _lists(banding.keys(minima).ravel(), [banding.bands] * len(sets)),
+                "sketch": _lists(sketch.ravel(), [sketch.shape[1]] * len(sets)),
+            }
+        )
 
-    def keys(batches):
-        for batch in batches:
-            rare = []
-            for s in _open_sets(batch):
-                order = np.lexsort((s, counts[_counter(s)]))
-                rare.append(s[order[: len(s) - math.ceil(similarity * len(s)) + 1]].view(np.int64))
-            values = np.concatenate([np.empty(0, np.int64), *rare])
-            yield pa.record_batch({"set_id": batch.column("set_id"), "keys": _lists(values, [len(r) for r in rare])})
 
-    return keys
+def _may_reach(similarity: float) -> F.Column:
+    """Whether the sketches of x and y differ in few enough bits."""
+    same = (1 + similarity) / 2
+    most = _BITS * (1 - same) + 3.3 * math.sqrt(_BITS * same * (1 - same))
+    words = [F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(_BITS // 64)]
+    return functools.reduce(operator.add, words) <= most
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -236,20 +231,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         labelled = scratch.save(f"open-{step}", _still_open(labelled, groups))
         scratch.drop(f"open-{step - 1}", f"counted-{step}")
     alone = labelled.groupBy(F.col("set_id").alias("s")).agg(F.max("n").alias("n"), F.max("component").alias("component"))
-    left = scratch.save("left", sets.join(alone, F.col("set_id") == F.col("s")).select("set_id", "shingles"))
-    counts = np.zeros(COUNTERS, np.int64)
-    seen = left.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    for r in seen.collect():  # at most COUNTERS rows
-        counts[r["counter"]] = r["n"]
-    fine = left.mapInArrow(_rare_keys(counts, similarity), "set_id long, keys array<long>")
-    fine = fine.select("set_id", F.explode("keys").alias("key"))
-    fine = scratch.save("fine", fine.join(alone, F.col("set_id") == F.col("s")).drop("s"))
-    rest = scratch.save("rest", _still_open(fine, groups))
+    fine = scratch.save(
+        "fine",
+        sets.join(alone, F.col("set_id") == F.col("s"))
+        .select("set_id", "shingles")
+        .mapInArrow(_fine_keys, "set_id long, bands array<long>, sketch array<long>"),
+    )
+    rekeyed = fine.select("set_id", F.explode("bands").alias("key")).join(alone, F.col("set_id") == F.col("s")).drop("s")
+    sketches = fine.select(F.col("set_id").alias("s"), "sketch")
+    rest = scratch.save("rest", _still_open(rekeyed, groups).join(sketches, F.col("set_id") == F.col("s")).drop("s"))
     x, y = rest.alias("x"), rest.alias("y")
     pairs = (
         x.join(y, F.col("x.key") == F.col("y.key"))
         .where("x.set_id < y.set_id and x.component != y.component")
         .where(F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+        .where(_may_reach(similarity))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )
@@ -257,7 +253,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     final = components(
         more.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))), scratch, "final"
     )
-    scratch.drop("sets", "members", "left", "fine", "rest", f"open-{LEADER_ROUNDS}")
+    scratch.drop("sets", "members", "fine", "rest", f"open-{LEADER_ROUNDS}")
 
     vertices = found.groupBy("set_id").agg(F.min("doc_id").alias("low_id"))
     named = vertices.join(final, F.col("set_id") == F.col("id"), "left").select(

@@ -39,7 +39,7 @@ ELEMENTS_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for na
 
 _LOCATED = ("title_src", "maker_src") + ELEMENT_FIELDS[2:]
 
-_TAG = re.compile("<.*?>")
+_TAG = re.compile("<.*?>", re.DOTALL)
 
 
 class _Done(Exception):
@@ -73,44 +73,37 @@ class _Locator(HTMLParser):
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
 
-    def _want(self, node: _Node) -> str | None:
-        a = node.attrs
-        if node.tag == "span":
-            if a.get("id") == "btAsinTitle" and "title_src" not in self.found:
-                return "title_src"
-            if a.get("class") == "crAvgStars" and "stars_src" not in self.found:
-                return "stars_src"
-            parent = node.parent
-            if "maker_src" not in self.found and parent is not None and parent.tag == "div" and parent.attrs.get(
-                "class"
-            ) == "buying" and parent.prev_h1_title:
-                return "maker_src"
-            if a.get("id") in ("listPriceValue", "actualPriceValue"):
-                key = "list_price_src" if a.get("id") == "listPriceValue" else "actual_price_src"
-                if key not in self.found and any(
-                    n.tag == "table" and n.attrs.get("class") == "product" for n in self.stack
-                ):
-                    return key
-            stars = self.found.get("stars_src")
-            if (
-                "stars_name_src" not in self.found
-                and stars is not None
-                and stars.end is None
-                and parent is stars
-                and '"' not in self.asin
-                and a.get("name") == self.asin
-            ):
-                return "stars_name_src"
-        elif node.tag == "div" and a.get("id") == "purchaseSimsData" and "sims_src" not in self.found:
-            return "sims_src"
-        return None
+    def _roles(self, node: _Node) -> list[str]:
+        """The roles that the element is the first to fill; one element may fill several."""
+        a, parent, stars = node.attrs, node.parent, self.found.get("stars_src")
+        if node.tag == "div":
+            roles = {"sims_src": a.get("id") == "purchaseSimsData"}
+        elif node.tag == "span":
+            in_product = any(n.tag == "table" and n.attrs.get("class") == "product" for n in self.stack)
+            after_title = (
+                parent is not None
+                and parent.tag == "div"
+                and parent.attrs.get("class") == "buying"
+                and parent.prev_h1_title
+            )
+            in_stars = stars is not None and stars.end is None and parent is stars
+            roles = {
+                "title_src": a.get("id") == "btAsinTitle",
+                "stars_src": a.get("class") == "crAvgStars",
+                "maker_src": after_title,
+                "list_price_src": in_product and a.get("id") == "listPriceValue",
+                "actual_price_src": in_product and a.get("id") == "actualPriceValue",
+                "stars_name_src": in_stars and '"' not in self.asin and a.get("name") == self.asin,
+            }
+        else:
+            return []
+        return [role for role, fits in roles.items() if fits and role not in self.found]
 
     def handle_starttag(self, tag, attrs):
         parent = self.stack[-1] if self.stack else None
         node = _Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, self._offset(), parent)
-        want = self._want(node)
-        if want:
-            self.found[want] = node
+        for role in self._roles(node):
+            self.found[role] = node
         if tag in VOID_TAGS:
             node.end = self._offset() + len(self.get_starttag_text() or "")
             return

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 # Python's str.strip() white space: Unicode White_Space plus the separators U+001C..U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_INTEGER = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_INTEGER = r"^[+-]?\d+\z"
 BREAKS_LINE = r"[\t\r\n]"
 
 
@@ -167,8 +167,8 @@ def nth_field(fields: Column, n: int) -> Column:
 
 def parse_links_bag(c: Column) -> Column:
     """`{}` is [], `{(x1),(x2),...}` is [x1, x2, ...] ('()' is ''), any other shape null."""
-    shaped = c.rlike(r"^\{\([^()]*\)(,\([^()]*\))*\}$")
-    inner = F.regexp_extract(c, r"^\{\((.*)\)\}$", 1)
+    shaped = c.rlike(r"^\{\([^()]*\)(,\([^()]*\))*\}\z")
+    inner = F.regexp_extract(c, r"(?s)^\{\((.*)\)\}\z", 1)
     return F.when(c == "{}", F.array().cast("array<string>")).when(shaped, F.split(inner, r"\),\(", -1))
 
 
@@ -178,7 +178,7 @@ def parse_items_bag(c: Column) -> Column:
     In each element asin is the text before its first ',' and title the rest
     ('' if nothing follows; null if the element has no ',').
     """
-    inner = F.regexp_extract(c, r"(?s)^\{\((.*)\)\}$", 1)
+    inner = F.regexp_extract(c, r"(?s)^\{\((.*)\)\}\z", 1)
     elements = F.split(inner, r"\),\(", -1)
     items = F.transform(
         elements,
@@ -187,6 +187,6 @@ def parse_items_bag(c: Column) -> Column:
             F.when(F.instr(e, ",") > 0, F.substr(e, F.instr(e, ",") + 1)).alias("title"),
         ),
     )
-    shaped = c.rlike(r"(?s)^\{\(.*\)\}$")
+    shaped = c.rlike(r"(?s)^\{\(.*\)\}\z")
     empty = F.array().cast("array<struct<asin:string,title:string>>")
     return F.when(c == "{}", empty).when(shaped, items)

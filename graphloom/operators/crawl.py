@@ -71,10 +71,6 @@ def extract_products(pages: DataFrame, profile: str = "default", max_links: int
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
     lenient = profile == "lenient"
-    # a few large input splits (one row group of pages) would run the Python step on few cores
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
     located = pages.select(
         "page_id",
         asin_from_url(F.col("url")).alias("asin"),

@@ -11,6 +11,7 @@ the round's rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def own_folder(folder: str, rows: DataFrame, **settings) -> str:
+    """The subfolder of `folder` for runs over exactly these rows with these settings.
+
+    A rerun over other input thus never meets old rounds, and an interrupted
+    run finds its own again.  The order of the rows does not matter.
+    """
+    seen = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(repr((tuple(seen), sorted(settings.items()))).encode()).hexdigest()
+    return f"{folder.rstrip('/')}/run-{name[:16]}"
+
+
 class RoundStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

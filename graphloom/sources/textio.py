@@ -117,9 +117,9 @@ def read_clusters(lines: DataFrame) -> DataFrame:
     )
 
 
-_LINKS_SHAPE = r"^\{(\([^(),{}]*\)(,\([^(),{}]*\))*)?\}$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_INTEGER = r"^[+-]?\d+$"
+_LINKS_SHAPE = r"^\{(\([^(),{}]*\)(,\([^(),{}]*\))*)?\}\z"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_INTEGER = r"^[+-]?\d+\z"
 
 
 def validate_crawl(lines: DataFrame) -> DataFrame:
@@ -186,6 +186,18 @@ def write_delimited(df: DataFrame, out: str, fields, keep=(), sep: str = "\t") -
     return lined
 
 
+def write_sound_lines(df: DataFrame, fields, out: str, quarantine: str) -> dict[str, int]:
+    """Write the rows that fit on a line to `out` and the others, whole, to the Parquet folder `quarantine`.
+
+    Returns the number of `written` and `quarantined` rows.
+    """
+    bad = F.coalesce(tx.row_breaks_line(df, fields), F.lit(False))
+    write_lines(df.where(~bad).select(tx.delimited_line(df, fields).alias("line")), out)
+    df.where(bad).write.mode("overwrite").parquet(quarantine)
+    n = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
+    return {"written": n["n"] - n["bad"], "quarantined": n["bad"]}
+
+
 def node_lines(nodes: DataFrame) -> DataFrame:
     return nodes.select(tx.node_line(nodes).alias("line"))
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from graphloom.plans import pagerank as pr
 from graphloom.session import run_folder
 from graphloom.sources import tables as tb
+from graphloom.sources import textio
 
 
 def _ranked(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
@@ -38,6 +40,46 @@ def pagerank_dangling_redistributed(spark: SparkSession, root: str) -> DataFrame
     return _ranked(spark, root, "pagerank-textbook", vertices="all", dangling="redistribute")
 
 
+def edge_files_to_pagerank(
+    spark: SparkSession, root: str, out: str | None = None, damping: float = 0.85
+) -> DataFrame:
+    """The ranking job from stored node and edge files: the sorted, titled rank table.
+
+    The table is written to `<out>/ranks` (replaced), its run summary and round
+    history beside it; `out` is a new run folder by default.
+    """
+    out = out or run_folder(spark, "edge-files-pagerank")
+    lines = tb.table(spark, root, "graph_files")
+    edges = textio.read_edges(lines.where(F.col("path").startswith("edges/")))
+    nodes = textio.read_nodes(lines.where(F.col("path").startswith("nodes/")))
+    table, _ = pr.ranks_job(
+        edges.where("src is not null and dst is not null"), nodes, f"{out}/ranks", folder=f"{out}/rounds", damping=damping
+    )
+    return table
+
+
+def pagerank_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k highest-ranked products of every maker, from the stored final rank vector."""
+    ranks = tb.vector(spark, root, "iteration_3").where("val is not null")
+    total = ranks.agg(F.sum("val")).first()[0]
+    products = (
+        tb.product_nodes(spark, root).where("maker is not null").groupBy("maker", "asin").agg(F.min("title").alias("title"))
+    )
+    best = Window.partitionBy("maker").orderBy(F.desc("val"), F.asc("asin"))
+    ranked = products.join(ranks, products["asin"] == ranks["i"]).withColumn("position", F.row_number().over(best))
+    return ranked.where(F.col("position") <= k).select(
+        "maker", "position", "asin", "title", (F.col("val") / F.lit(total)).alias("pagerank")
+    )
+
+
+PAGERANK_TOP_K_SQL = """
+WITH ranks AS (SELECT i, val, sum(val) OVER () AS total FROM rank_vectors WHERE vector = 'iteration_3' AND val IS NOT NULL),
+products AS (SELECT maker, asin, min(title) AS title FROM product_nodes WHERE maker IS NOT NULL GROUP BY maker, asin)
+SELECT maker, row_number() OVER (PARTITION BY maker ORDER BY val DESC, asin) AS position, asin, title, val / total AS pagerank
+FROM products JOIN ranks ON asin = i QUALIFY position <= 3
+"""
+
+
 def pagerank_round_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-round trace of the flagship run: largest change, vector size, stop test."""
     run = pr.pagerank(tb.link_edges(spark, root), folder=run_folder(spark, "pagerank-history"))

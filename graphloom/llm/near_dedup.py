@@ -239,15 +239,26 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     )
     rekeyed = fine.select("set_id", F.explode("bands").alias("key")).join(alone, F.col("set_id") == F.col("s")).drop("s")
     sketches = fine.select(F.col("set_id").alias("s"), "sketch")
-    rest = scratch.save("rest", _still_open(rekeyed, groups).join(sketches, F.col("set_id") == F.col("s")).drop("s"))
+    held = (
+        _still_open(rekeyed, groups)
+        .groupBy("set_id")
+        .agg(F.max("n").alias("n"), F.max("component").alias("component"), F.sort_array(F.collect_list("key")).alias("keys"))
+        .join(sketches, F.col("set_id") == F.col("s"))
+        .drop("s")
+    )
+    placed = held.select("*", F.posexplode("keys").alias("place", "key"))
+    rest = scratch.save(
+        "rest", placed.withColumn("earlier", F.slice("keys", F.lit(1), F.col("place"))).drop("keys", "place")
+    )
     x, y = rest.alias("x"), rest.alias("y")
+    # a pair is compared at the first key that it shares, so it comes out once
     pairs = (
         x.join(y, F.col("x.key") == F.col("y.key"))
         .where("x.set_id < y.set_id and x.component != y.component")
         .where(F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
         .where(_may_reach(similarity))
+        .where(~F.arrays_overlap("x.earlier", "y.earlier"))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .distinct()
     )
     more = scratch.save("more-links", _verified(pairs, sets, similarity))
     final = components(

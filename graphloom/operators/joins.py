@@ -3,14 +3,15 @@
 Link graphs are heavily skewed: one product can be the destination of a tenth
 (or a third) of all links.  A plain shuffle join sends every row of such a key
 to one task.  `skew_join` counts rows per key on the big side (a map-side
-combined aggregate), takes the keys above a row threshold (at most
-`graphloom.skew.maxKeys` of them, so the list that is broadcast has a proven
-size bound), spreads each hot key's big-side rows over several salts and
-replicates the small side's rows of that key once per salt.  A key is hot
-when it holds more than half of an even partition's share of the rows
-(total / (2 * shuffle partitions)), and at least `graphloom.skew.keyRows`
-rows.  Keys below the
-threshold join exactly as before, so results never change, only balance.
+combined aggregate), spreads each hot key's big-side rows over several salts
+and replicates the small side's rows of that key once per salt.
+
+A key is hot when it holds more than half of an even partition's share of all
+rows: total / (2 * shuffle partitions).  So at most twice as many keys as
+partitions can be hot, which bounds the list that is broadcast, and no key needs
+more salts than that.  Keys below `graphloom.skew.keyRows` rows are never
+salted, as one task reads them at once.  Other keys join exactly as before;
+results never change, only balance.
 """
 
 from __future__ import annotations
@@ -22,48 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY_ROWS_CONF = "graphloom.skew.keyRows"
-MAX_KEYS_CONF = "graphloom.skew.maxKeys"
-MAX_SALTS_CONF = "graphloom.skew.maxSalts"
-
 _DEFAULT_KEY_ROWS = 10_000
-_DEFAULT_MAX_KEYS = 10_000
-_DEFAULT_MAX_SALTS = 256
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
-
-
-def key_threshold(df: DataFrame, total: int) -> int:
-    """Rows above which one key is hot, for a table of `total` rows."""
-    parts = _conf_int(df, "spark.sql.shuffle.partitions", 200)
-    floor = _conf_int(df, KEY_ROWS_CONF, _DEFAULT_KEY_ROWS)
-    return max(floor, math.ceil(total / (2 * parts)))
 
 
 def hot_keys(df: DataFrame, key: str, total: int | None = None) -> list[tuple[object, int]]:
-    """Hot keys of `df[key]` (see `key_threshold`), with a salt count each.
+    """Hot keys of `df[key]`, with a salt count each.
 
-    `total` is the row count of `df` when known (without it the threshold
-    is `graphloom.skew.keyRows`, and detection costs one aggregation).  The
-    answer is bounded by `graphloom.skew.maxKeys` entries (the heaviest
-    ones); lighter keys take the ordinary path, which is exact.
+    `total` is the row count of `df` when known; otherwise it is summed from
+    the same counts per key.
     """
-    threshold = key_threshold(df, total or 0)
-    if total is not None and total < threshold:
+    conf = df.sparkSession.conf
+    floor = int(conf.get(KEY_ROWS_CONF, str(_DEFAULT_KEY_ROWS)))
+    if total is not None and total < floor:
         return []
-    max_keys = _conf_int(df, MAX_KEYS_CONF, _DEFAULT_MAX_KEYS)
-    max_salts = min(_conf_int(df, MAX_SALTS_CONF, _DEFAULT_MAX_SALTS), _conf_int(df, "spark.sql.shuffle.partitions", 200))
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-        .collect()
-    )
-    return [(r[0], max(2, min(max_salts, math.ceil(r[1] / threshold) + 1))) for r in rows]
+    pieces = 2 * int(conf.get("spark.sql.shuffle.partitions", "200"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.agg(F.sum("n")).scalar() if total is None else F.lit(total)
+    share = F.greatest(F.lit(floor), F.ceil(rows / pieces))
+    hot = counts.select("key", "n", share.alias("share")).where("n >= share").collect()
+    return [(r["key"], math.ceil(r["n"] / r["share"]) + 1) for r in hot]
 
 
 def _hot_frame(spark, hot, key_type):

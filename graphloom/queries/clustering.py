@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import clusters as cl
 from graphloom.plans import mcl as mc
+from graphloom.plans.rounds import RoundStore
 from graphloom.session import run_folder
 from graphloom.sources import tables as tb
 from graphloom.sources import textio
@@ -29,7 +30,7 @@ def clusters_job(
     round, why the run stopped) to `out/history`.
     """
     run = mc.mcl(edges, folder=f"{out}/rounds", **options)
-    numbered = cl.number(cl.extract(run.matrix), folder=f"{out}/numbering")
+    numbered = cl.number(cl.extract(run.rows_of_members), folder=f"{out}/numbering")
     labelled = cl.label(cl.with_size(numbered, min_size), nodes)
     labelled.write.mode("overwrite").parquet(f"{out}/clusters")
     table = edges.sparkSession.read.parquet(f"{out}/clusters")
@@ -62,7 +63,7 @@ def mcl_fixed(spark: SparkSession, root: str) -> DataFrame:
 def mcl_regularized(spark: SparkSession, root: str) -> DataFrame:
     """Seven regularized MCL rounds, then every distinct cluster, numbered."""
     run = mc.mcl(tb.link_edges(spark, root), regularized=True, max_iter=7, cell_ratio=None)
-    return cl.with_size(cl.number(cl.extract(run.matrix)), 0)
+    return cl.with_size(cl.number(cl.extract(run.rows_of_members)), 0)
 
 
 def mcl_regularized_step(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +83,11 @@ def mcl_lost_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mcl_step(spark: SparkSession, root: str) -> DataFrame:
-    """One MCL round on the stored mid-run matrix; the new matrix is stored and returned."""
-    out = run_folder(spark, "mcl-step")
-    mc.step(tb.matrix(spark, root, "mcl_round_3"), normalize_method="join").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """One MCL round on the stored mid-run matrix; the new matrix and its cell count are stored."""
+    store = RoundStore(spark, run_folder(spark, "mcl-step"))
+    cells = store.save_round(1, mc.step(tb.matrix(spark, root, "mcl_round_3"), normalize_method="join"))["rows"]
+    store.write("report", spark.createDataFrame([(cells,)], "cells long"))
+    return store.load_round(1)
 
 
 def extract_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -93,3 +93,17 @@ def test_salted_joins_equal_plain_joins(spark):
         assert semi.count() == a.count()
     finally:
         spark.conf.unset(joins.KEY_ROWS_CONF)
+
+
+def test_hot_keys_are_relative_to_all_rows(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # one key holds half of the rows; all others hold one row each
+    rows = spark.range(400 * parts).selectExpr("if(id % 2 = 0, -1, id) as k")
+    spark.conf.set(joins.KEY_ROWS_CONF, "2")
+    try:
+        for total in (None, 400 * parts):
+            ((key, salts),) = joins.hot_keys(rows, "k", total)
+            assert key == -1 and parts <= salts <= 2 * parts + 1
+        assert joins.hot_keys(rows.where("k > 0").limit(0), "k") == []
+    finally:
+        spark.conf.unset(joins.KEY_ROWS_CONF)

@@ -118,6 +118,8 @@ def test_stream_dedup_survives_restart(spark, tmp_path):
     feed = st.feed_stream_job(spark, f"{src}/*", feed_out, feed_ckpt, max_files=1).collect()
     assert sorted((r.asin, r.item_seq) for r in feed) == [("a", 3), ("b", 5)]
     assert st.read_feed(spark, f"{feed_out}/quarantine").count() == 1
+    stored = textio.read_files(spark, f"{feed_out}/feed", "crawl").collect()
+    assert sorted((r.asin, r.price, r.links) for r in stored) == [("a", 5.0, ["x"]), ("b", 2.0, ["x"])]
 
 
 def test_line_numbers_of_split_files(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Locate product elements in fetched HTML pages.
 
 Pages are not well-formed XML, so Spark's xpath functions cannot read them.
-`locate_product_elements` is a pandas UDF (Arrow batches) that runs the
+`product_elements` makes a pandas UDF (Arrow batches) that runs the
 standard library's HTML tokenizer over each page and returns the raw source
 of the few elements the product rules need; everything after that (regular
 expressions, number parsing, splitting) is native Spark.
@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import html as _html
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +44,22 @@ _LOCATED = ("title_src", "maker_src") + ELEMENT_FIELDS[2:]
 _TAG = re.compile("<.*?>", re.DOTALL)
 
 
+@dataclass(frozen=True)
+class Selectors:
+    """The ids and classes by which the product elements of a page are found."""
+
+    title_id: str = "btAsinTitle"
+    #: The maker is the first span beside a heading of this class in a block of that class.
+    heading_class: str = "parseasinTitle"
+    maker_block_class: str = "buying"
+    #: Prices count only inside a table of this class.
+    product_table_class: str = "product"
+    list_price_id: str = "listPriceValue"
+    actual_price_id: str = "actualPriceValue"
+    stars_class: str = "crAvgStars"
+    links_id: str = "purchaseSimsData"
+
+
 class _Done(Exception):
     pass
 
@@ -59,10 +77,11 @@ class _Node:
 
 
 class _Locator(HTMLParser):
-    def __init__(self, page: str, asin: str):
+    def __init__(self, page: str, asin: str, selectors: Selectors):
         super().__init__(convert_charrefs=False)
         self.page = page
         self.asin = asin
+        self.select = selectors
         self.line_starts = [0]
         for m in re.finditer("\n", page):
             self.line_starts.append(m.end())
@@ -75,24 +94,26 @@ class _Locator(HTMLParser):
 
     def _roles(self, node: _Node) -> list[str]:
         """The roles that the element is the first to fill; one element may fill several."""
-        a, parent, stars = node.attrs, node.parent, self.found.get("stars_src")
+        a, parent, stars, select = node.attrs, node.parent, self.found.get("stars_src"), self.select
         if node.tag == "div":
-            roles = {"sims_src": a.get("id") == "purchaseSimsData"}
+            roles = {"sims_src": a.get("id") == select.links_id}
         elif node.tag == "span":
-            in_product = any(n.tag == "table" and n.attrs.get("class") == "product" for n in self.stack)
+            in_product = any(
+                n.tag == "table" and n.attrs.get("class") == select.product_table_class for n in self.stack
+            )
             after_title = (
                 parent is not None
                 and parent.tag == "div"
-                and parent.attrs.get("class") == "buying"
+                and parent.attrs.get("class") == select.maker_block_class
                 and parent.prev_h1_title
             )
             in_stars = stars is not None and stars.end is None and parent is stars
             roles = {
-                "title_src": a.get("id") == "btAsinTitle",
-                "stars_src": a.get("class") == "crAvgStars",
+                "title_src": a.get("id") == select.title_id,
+                "stars_src": a.get("class") == select.stars_class,
                 "maker_src": after_title,
-                "list_price_src": in_product and a.get("id") == "listPriceValue",
-                "actual_price_src": in_product and a.get("id") == "actualPriceValue",
+                "list_price_src": in_product and a.get("id") == select.list_price_id,
+                "actual_price_src": in_product and a.get("id") == select.actual_price_id,
                 "stars_name_src": in_stars and '"' not in self.asin and a.get("name") == self.asin,
             }
         else:
@@ -124,7 +145,8 @@ class _Locator(HTMLParser):
         while self.stack:
             node = self.stack.pop()
             node.end = close_end if node.tag == tag else here
-            if node.tag == "h1" and "parseasinTitle" in node.attrs.get("class", "") and node.parent is not None:
+            headed = node.tag == "h1" and self.select.heading_class in node.attrs.get("class", "")
+            if headed and node.parent is not None:
                 node.parent.prev_h1_title = True
             if node.tag == tag:
                 break
@@ -139,7 +161,7 @@ class _Locator(HTMLParser):
         return self.page[node.start:end]
 
 
-def locate(page: str | None, asin: str | None) -> dict:
+def locate(page: str | None, asin: str | None, selectors: Selectors = Selectors()) -> dict:
     """Title and maker text and the raw sources of the other product elements of one page.
 
     A field whose element is absent is None; a tokenizer error keeps what was
@@ -147,7 +169,7 @@ def locate(page: str | None, asin: str | None) -> dict:
     """
     if page is None:
         return dict.fromkeys(ELEMENT_FIELDS)
-    parser = _Locator(page, asin or "")
+    parser = _Locator(page, asin or "", selectors)
     try:
         parser.feed(page)
         parser.close()
@@ -161,11 +183,15 @@ def locate(page: str | None, asin: str | None) -> dict:
     return out
 
 
-@F.pandas_udf(ELEMENTS_SCHEMA)
-def locate_product_elements(html: pd.Series, asin: pd.Series) -> pd.DataFrame:
-    """Pandas UDF: the struct of element sources for each (html, asin) pair."""
-    rows = [locate(h, a) for h, a in zip(html, asin)]
-    return pd.DataFrame(rows, columns=list(ELEMENT_FIELDS))
+def product_elements(html: Column, asin: Column, selectors: Selectors = Selectors()) -> Column:
+    """The struct of element sources for each (html, asin) pair."""
+
+    @F.pandas_udf(ELEMENTS_SCHEMA)
+    def located(html: pd.Series, asin: pd.Series) -> pd.DataFrame:
+        rows = [locate(h, a, selectors) for h, a in zip(html, asin)]
+        return pd.DataFrame(rows, columns=list(ELEMENT_FIELDS))
+
+    return located(html, asin)
 
 
 def element_text(source: str | None, *, maker: bool = False) -> str | None:

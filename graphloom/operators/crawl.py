@@ -9,30 +9,47 @@ next-request list is a set difference.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.functions.html import locate_product_elements
+from graphloom.functions.html import Selectors, product_elements
 from graphloom.functions.text import strip_ws
 
 MAX_LINKS = 25
 BASE_URL = "http://www.shopfront.example/dp/"
 ALLOWED_DOMAINS = ("shopfront.example",)
 
-# Patterns of the default profile: price digits after '$', rating and raters phrases,
-# and the links element's inner text on one line.
-PRICE_PATTERN = r"\$([\d\.]*)"
-RATING_PATTERN = r"(\d\.?\d?) out of \d\.?\d? stars"
-RATERS_PATTERN = r"(\d[\d,]*) customer reviews"
-LINKS_PATTERN = r"(?d)<div.*>(.*)</div>"
 
-# The lenient profile repairs thousands separators, multi-digit ratings, the
-# singular "review" and links split over lines.
-LENIENT_PRICE_PATTERN = r"\$([\d,\.]*)"
-LENIENT_RATING_PATTERN = r"(\d+(\.\d+)?) out of \d+(\.\d+)? stars"
-LENIENT_RATERS_PATTERN = r"(\d[\d,]*) customer reviews?"
+@dataclass(frozen=True)
+class Profile:
+    """How a shop's pages are read: where the elements are, and one pattern per field.
+
+    `thousands` allows separators in prices.  `links_pattern` takes the links
+    from its first group; without one, every non-blank part of the element's
+    text between commas is a link.
+    """
+
+    selectors: Selectors = Selectors()
+    price_pattern: str = r"\$([\d\.]*)"
+    rating_pattern: str = r"(\d\.?\d?) out of \d\.?\d? stars"
+    raters_pattern: str = r"(\d[\d,]*) customer reviews"
+    links_pattern: str | None = r"(?d)<div.*>(.*)</div>"
+    thousands: bool = False
+
 
-PROFILES = ("default", "lenient")
+PROFILES = {
+    "default": Profile(),
+    # repairs thousands separators, multi-digit ratings, the singular "review" and links split over lines
+    "lenient": Profile(
+        price_pattern=r"\$([\d,\.]*)",
+        rating_pattern=r"(\d+(\.\d+)?) out of \d+(\.\d+)? stars",
+        raters_pattern=r"(\d[\d,]*) customer reviews?",
+        links_pattern=None,
+        thousands=True,
+    ),
+}
 
 
 def asin_from_url(url: F.Column) -> F.Column:
@@ -40,54 +57,53 @@ def asin_from_url(url: F.Column) -> F.Column:
     return F.substring_index(url, "/", -1)
 
 
-def _price(src: F.Column, lenient: bool) -> F.Column:
-    if lenient:
-        return F.regexp_replace(F.regexp_extract(src, LENIENT_PRICE_PATTERN, 1), ",", "").try_cast("double")
-    return F.regexp_extract(src, PRICE_PATTERN, 1).try_cast("double")
+def _price(src: F.Column, profile: Profile) -> F.Column:
+    digits = F.regexp_extract(src, profile.price_pattern, 1)
+    return (F.regexp_replace(digits, ",", "") if profile.thousands else digits).try_cast("double")
 
 
-def _links(src: F.Column, lenient: bool, max_links: int) -> F.Column:
-    empty = F.array().cast("array<string>")
-    if lenient:
+def _links(src: F.Column, pattern: str | None, max_links: int) -> F.Column:
+    if pattern is None:
         text = F.regexp_replace(src, r"(?s)<.*?>", "")
         parts = F.filter(F.transform(F.split(text, ",", -1), strip_ws), lambda x: x != "")
-        return F.when(src.isNull(), empty).otherwise(F.slice(parts, 1, max_links))
-    inner = F.regexp_extract(src, LINKS_PATTERN, 1)
-    return F.when(F.coalesce(src.rlike(LINKS_PATTERN), F.lit(False)), F.slice(F.split(inner, ",", -1), 1, max_links)).otherwise(
-        empty
-    )
+        found = src.isNotNull()
+    else:
+        parts = F.split(F.regexp_extract(src, pattern, 1), ",", -1)
+        found = F.coalesce(src.rlike(pattern), F.lit(False))
+    return F.when(found, F.slice(parts, 1, max_links)).otherwise(F.array().cast("array<string>"))
 
 
-def extract_products(pages: DataFrame, profile: str = "default", max_links: int = MAX_LINKS) -> DataFrame:
+def extract_products(pages: DataFrame, profile: str | Profile = "default", max_links: int = MAX_LINKS) -> DataFrame:
     """One crawl record per page: page_id, asin, title, maker, price, rating, raters, links.
 
     A field whose element is missing or does not parse is null (links: []),
     and never fails the row.  The default profile keeps the original quirks
     ('$1,299.00' reads 1.0, '4.25 out of 5 stars' reads 25.0, '1 customer
     review' gives null, links split over lines give []); `profile="lenient"`
-    repairs them.  Element location is one Arrow-batched pandas UDF; the
+    repairs them, and a `Profile` of your own reads other pages.  Element location is one Arrow-batched pandas UDF; the
     field rules are native expressions.
     """
-    if profile not in PROFILES:
-        raise ValueError(f"profile must be one of {PROFILES}")
-    lenient = profile == "lenient"
+    if isinstance(profile, str):
+        if profile not in PROFILES:
+            raise ValueError(f"profile must be a Profile or one of {sorted(PROFILES)}")
+        profile = PROFILES[profile]
     located = pages.select(
         "page_id",
         asin_from_url(F.col("url")).alias("asin"),
         "html",
-    ).select("page_id", "asin", locate_product_elements(F.col("html"), F.col("asin")).alias("el"))
+    ).select("page_id", "asin", product_elements(F.col("html"), F.col("asin"), profile.selectors).alias("el"))
     el = F.col("el")
-    rating_pattern = LENIENT_RATING_PATTERN if lenient else RATING_PATTERN
-    raters_pattern = LENIENT_RATERS_PATTERN if lenient else RATERS_PATTERN
     return located.select(
         "page_id",
         "asin",
         el["title"].alias("title"),
         el["maker"].alias("maker"),
-        F.coalesce(_price(el["list_price_src"], lenient), _price(el["actual_price_src"], lenient)).alias("price"),
-        F.regexp_extract(el["stars_name_src"], rating_pattern, 1).try_cast("double").alias("rating"),
-        F.regexp_replace(F.regexp_extract(el["stars_src"], raters_pattern, 1), ",", "").try_cast("int").alias("raters"),
-        _links(el["sims_src"], lenient, max_links).alias("links"),
+        F.coalesce(_price(el["list_price_src"], profile), _price(el["actual_price_src"], profile)).alias("price"),
+        F.regexp_extract(el["stars_name_src"], profile.rating_pattern, 1).try_cast("double").alias("rating"),
+        F.regexp_replace(F.regexp_extract(el["stars_src"], profile.raters_pattern, 1), ",", "")
+        .try_cast("int")
+        .alias("raters"),
+        _links(el["sims_src"], profile.links_pattern, max_links).alias("links"),
     )
 
 

@@ -40,9 +40,26 @@ def clusters_job(
     return table, run
 
 
-def mcl(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship Markov clustering: cell-count stop rule, clusters of size >= 3, titled."""
-    table, _ = clusters_job(tb.link_edges(spark, root), tb.product_nodes(spark, root), run_folder(spark, "mcl"))
+def mcl(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    inflation: float = 1.5,
+    epsilon: float = 0.01,
+    min_size: int = 3,
+) -> DataFrame:
+    """Flagship Markov clustering: cell-count stop rule, clusters of size >= 3, titled.
+
+    The table goes to `<out>/clusters`; a run stopped early resumes when it is given the same `out`.
+    """
+    table, _ = clusters_job(
+        tb.link_edges(spark, root),
+        tb.product_nodes(spark, root),
+        out or run_folder(spark, "mcl"),
+        min_size=min_size,
+        inflation=inflation,
+        epsilon=epsilon,
+    )
     return table
 
 

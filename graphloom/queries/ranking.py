@@ -12,17 +12,22 @@ from graphloom.sources import tables as tb
 from graphloom.sources import textio
 
 
-def _ranked(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
-    out = run_folder(spark, name)
+def _ranked(spark: SparkSession, root: str, name: str, out: str | None = None, **options) -> DataFrame:
+    out = out or run_folder(spark, name)
     table, _ = pr.ranks_job(
         tb.link_edges(spark, root), tb.product_nodes(spark, root), f"{out}/ranks", folder=f"{out}/rounds", **options
     )
     return table
 
 
-def pagerank(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship PageRank: distinct-destination N, leaking rank, stop at 0.15/N or 7 rounds."""
-    return _ranked(spark, root, "pagerank")
+def pagerank(
+    spark: SparkSession, root: str, out: str | None = None, damping: float = 0.85, max_iter: int = 7
+) -> DataFrame:
+    """Flagship PageRank: distinct-destination N, leaking rank, stop at 0.15/N or 7 rounds.
+
+    The table goes to `<out>/ranks`; a run stopped early resumes when it is given the same `out`.
+    """
+    return _ranked(spark, root, "pagerank", out, damping=damping, max_iter=max_iter)
 
 
 def pagerank_fixed(spark: SparkSession, root: str) -> DataFrame:

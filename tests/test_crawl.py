@@ -5,6 +5,7 @@ The pages below are made up for the test; they imitate a shop's product page.
 
 from pyspark.sql import functions as F
 
+from graphloom.functions.html import Selectors
 from graphloom.operators import crawl as cr
 from graphloom.plans import reach as rc
 
@@ -110,3 +111,14 @@ def test_reach_matches_breadth_first_search(spark):
         frontier = {d for v in frontier for d in adj.get(v, ())} - set(want)
         depth += 1
     assert got == want
+
+
+def test_profile_of_another_shop(spark):
+    page = """<h2><span id="name">Lamp</span></h2><table class="offer"><span id="cost">EUR 12.5</span></table>"""
+    pages = spark.createDataFrame([(1, "http://other.example/p/L1", page)], "page_id long, url string, html string")
+    shop = cr.Profile(
+        selectors=Selectors(title_id="name", product_table_class="offer", actual_price_id="cost"),
+        price_pattern=r"EUR ([\d.]+)",
+    )
+    row = cr.extract_products(pages, shop).first()
+    assert (row.asin, row.title, row.price, row.links) == ("L1", "Lamp", 12.5, [])

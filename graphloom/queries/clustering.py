@@ -63,6 +63,16 @@ def mcl(
     return table
 
 
+def edge_files_to_clusters(
+    spark: SparkSession, root: str, out: str | None = None, inflation: float = 1.5, min_size: int = 3
+) -> DataFrame:
+    """The clustering job from stored node and edge files: titled clusters, also written to `<out>/clusters`."""
+    nodes, edges = textio.read_graph(tb.table(spark, root, "graph_files"))
+    out = out or run_folder(spark, "edge-files-clusters")
+    table, _ = clusters_job(edges, nodes, out, min_size=min_size, inflation=inflation)
+    return table
+
+
 def mcl_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Exactly ten MCL rounds, no size filter, titled clusters and their mean size."""
     table, _ = clusters_job(

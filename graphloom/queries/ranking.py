@@ -54,12 +54,8 @@ def edge_files_to_pagerank(
     history beside it; `out` is a new run folder by default.
     """
     out = out or run_folder(spark, "edge-files-pagerank")
-    lines = tb.table(spark, root, "graph_files")
-    edges = textio.read_edges(lines.where(F.col("path").startswith("edges/")))
-    nodes = textio.read_nodes(lines.where(F.col("path").startswith("nodes/")))
-    table, _ = pr.ranks_job(
-        edges.where("src is not null and dst is not null"), nodes, f"{out}/ranks", folder=f"{out}/rounds", damping=damping
-    )
+    nodes, edges = textio.read_graph(tb.table(spark, root, "graph_files"))
+    table, _ = pr.ranks_job(edges, nodes, f"{out}/ranks", folder=f"{out}/rounds", damping=damping)
     return table
 
 

@@ -105,6 +105,13 @@ def read_edges(lines: DataFrame) -> DataFrame:
     return _split(lines).select(tx.nth_field(f, 1).alias("src"), tx.nth_field(f, 2).alias("dst"))
 
 
+def read_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes, and edges with both ends, of the lines under `nodes/` and `edges/`."""
+    edges = read_edges(lines.where(F.col("path").startswith("edges/")))
+    nodes = read_nodes(lines.where(F.col("path").startswith("nodes/")))
+    return nodes, edges.where("src is not null and dst is not null")
+
+
 def read_clusters(lines: DataFrame) -> DataFrame:
     """Cluster-file lines as `(path, line_no, cluster, size, items)`; size is as written."""
     f = F.col("_f")

@@ -1,8 +1,10 @@
 """Vectors against brute force, pages of known main text, and damaged archives."""
 
 import gzip
+import math
 
 import numpy as np
+import pytest
 from graphloom.llm import page_text, vector_dedup, warc
 
 
@@ -29,6 +31,32 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("rows", "block"), [(11_000, vector_dedup.BLOCK), (2500, 64)])
+def test_links_in_a_dense_region_are_found(spark, monkeypatch, rows, block):
+    """Most vectors share a direction at cosines below the limit, beside one tight group; partners lie just above it."""
+    random = np.random.default_rng(11)
+
+    def around(centre, cosine, rows):
+        noise = random.standard_normal((rows, centre.shape[-1]))
+        noise -= (noise * centre).sum(axis=1, keepdims=True) * centre
+        return cosine * centre + math.sqrt(1 - cosine**2) * noise / np.linalg.norm(noise, axis=1)[:, None]
+
+    common, other = np.eye(128)[:2]
+    crowd = around(common, 0.9, rows)
+    units = np.concatenate((crowd, around(crowd[:2000], 0.905, 2000), around(other, 0.99, 600), around(random.permutation(common), 0.1, 300)))
+    linked = units @ units.T >= 0.9
+    group = np.arange(len(units))
+    a, b = np.nonzero(linked)
+    while (group[a] != group[b]).any():
+        np.minimum.at(group, a, group[b])
+    want = list(zip(range(len(units)), linked.sum(axis=1) - 1, group, strict=True))
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(units.tolist())], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    got = vector_dedup.near_duplicate_vectors(frame).collect()
+    wrong = set(want) ^ {(r.vec_id, r.n_links, r.component_id) for r in got}
+    assert len(got) == len(want) and len(wrong) <= 8
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body>
 <header class="masthead"><p>Site of things</p></header><nav><ul><li><a href="/">Home</a></li><li><a href="/b">B</a></li></ul></nav>
 <div class="cookie-notice">We use cookies. Accept them.</div>

@@ -33,6 +33,8 @@ BLOCKS = HEADINGS | set(
 )
 #: Elements whose content is never text of the page.
 SILENT = set("script style noscript template head title iframe object svg math canvas select textarea button audio video".split())
+#: Any other element ends a head that is still open, and so does text.
+HEAD_PARTS = set("html head title base basefont bgsound link meta style script noscript template".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends an open element of these kinds, up to the given ancestor.
 ENDS = {
@@ -101,6 +103,8 @@ class PageParser(HTMLParser):
         del self.stack[to:]
 
     def handle_starttag(self, tag, attrs):
+        if self.stack[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._close(len(self.stack) - 1)
         if tag in VOID:
             if tag == "hr":
                 self.block += 1
@@ -145,6 +149,8 @@ class PageParser(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.stack[-1][0] == "head" and data.strip():
+            self._close(len(self.stack) - 1)
         if self.silent or not data:
             return
         node = self.stack[-1][1]

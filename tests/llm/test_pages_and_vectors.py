@@ -79,6 +79,14 @@ def test_main_text_is_free_of_its_surroundings(spark):
     assert [r.text for r in got[1:3]] == ["", ""] and len(got) == 4
 
 
+def test_a_head_may_stay_open():
+    model = page_text.trained_model()
+    whole = page_text.main_texts([PAGE], model)
+    assert page_text.main_texts([PAGE.replace("</head>", "")], model) == whole
+    assert page_text.main_texts([PAGE.replace("</head><body>", "")], model) == whole
+    assert page_text.join_blocks(page_text.parse("<head><title>T</title>\nPlain text"), [True]) == "Plain text"
+
+
 def test_main_text_of_held_out_layouts():
     pages = page_text.training_pages(120, seed=12345)
     missing = extra = total = 0

@@ -181,7 +181,8 @@ def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """One row per row of `docs` (doc_id, text): its group of near-duplicates.
 
-    Returns doc_id, text_key (xxhash64 of the text), n_shingles, component_id
+    Returns doc_id, text_key (xxhash64 of the text), n_shingles, group (a number
+    that only the rows of one group share, null without shingles), component_id
     (smallest doc_id of the group) and kept (doc_id = component_id).  Documents
     are linked when their sets of five-word shingles have a Jaccard similarity
     of at least `similarity`.  Null, empty and blank texts have no shingles and
@@ -274,13 +275,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     names = named.groupBy("component").agg(F.min("low_id").alias("component_id"))
     names = named.join(
         names.select(F.col("component").bitwiseXOR(F.lit(0)).alias("c"), "component_id"), F.col("component") == F.col("c")
-    ).select(F.col("set_id").alias("s"), "component_id")
+    ).select(F.col("set_id").alias("s"), F.col("component").alias("group"), "component_id")
     names = scratch.save("names", names)
     component = F.coalesce("component_id", "doc_id")
     return prints.join(names, F.col("set_id") == F.col("s"), "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
+        "group",
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
@@ -289,6 +291,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """`docs` with one row of each group of near-duplicates; all columns stay, and so do texts without words."""
     kept = near_duplicates(docs, similarity).where("kept")
-    group = F.when(F.col("n_shingles") == 0, F.col("text_key"))
-    one = kept.groupBy("doc_id", group.alias("blank")).agg(F.min("text_key").alias("text_key"))
-    return only(docs, one.select("doc_id", "text_key"))
+    blank = F.when(F.col("group").isNull(), F.struct("doc_id", "text_key"))
+    one = kept.groupBy("group", blank.alias("blank")).agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+    return only(docs, one.select("one.*"))

@@ -63,6 +63,17 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert kept.columns == docs.columns and kept.count() == sum(g == i for i, g in enumerate(group))
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    r = random.Random(6)
+    texts = [" ".join(r.choices([f"w{i}" for i in range(400)], k=40)) for _ in range(9)]
+    rows = [*((None, t) for t in texts[:4]), *((7, t) for t in texts[4:8]), (8, texts[8]), (7, texts[8] + " end"), (None, texts[0] + " end")]
+    rows += [(None, None), (None, ""), (7, "")]
+    kept = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    words = [(x.doc_id, x.text.removesuffix(" end")) for x in kept if x.text]
+    assert sorted(words, key=str) == sorted([*((None, t) for t in texts[:4]), *((7, t) for t in texts[4:])], key=str)
+    assert len(kept) == len(words) + 3
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, rows, empty):
     texts = {}
     for i, t, *_ in rows:

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from graphloom.llm import (
     exact_dedup,
+    lexical_search,
     mixing,
     near_dedup,
     page_text,
     piece_bpe,
     resampling,
     sharding,
+    target_sampling,
     toxicity,
     vector_dedup,
     warc,
+    word_bpe,
 )
 
 SHARDS = 24
@@ -58,9 +61,9 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), similarity=0.9)
 
 
-def tokenizer_file() -> str:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer file, the SentencePiece model by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +121,21 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     groups = near_dedup.near_duplicates(table(spark, folder, "documents"), similarity=0.75)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-end BPE token counts of all documents, with digests of their ids and of the decoded texts."""
+    tokens = word_bpe.encode_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return tokens.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where test passages stand in the corpus."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn for reading like the benchmark texts."""
+    return target_sampling.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=5)

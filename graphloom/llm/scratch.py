@@ -15,9 +15,9 @@ class Scratch:
         self.folder = run_folder(spark, job)
         self._made: set[str] = set()
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame, compression: str | None = None) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         self._made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

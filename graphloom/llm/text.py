@@ -20,6 +20,8 @@ _KIND = np.where(_SPACE, 0, 1)
 _KIND[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Bytes with A-Z in lower case, and a space for each ASCII character that is neither letter nor digit.
+_PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE = _BYTE[_LOWER]
@@ -40,6 +42,11 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def plain_terms(text: bytes | None) -> list[bytes]:
+    """The runs of letters and digits of a UTF-8 text in order, A-Z as a-z; non-ASCII characters count as letters."""
+    return (text or b"").translate(_PLAIN).split()
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """A fixed one-to-one mixing of 64-bit values."""
     x = x ^ (x >> np.uint64(32))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.joins import skew_join
 from graphloom.plans.rounds import RoundStore
 from graphloom.session import run_folder
 
@@ -86,6 +87,52 @@ def label(clusters: DataFrame, nodes: DataFrame, id_col: str = "asin", title_col
     )
 
 
+def labelled_members(clusters: DataFrame, nodes: DataFrame, id_col: str = "asin") -> DataFrame:
+    """Distinct `(cluster_id, asin)` rows of the members that have a node row, as `label` keeps them."""
+    known = nodes.select(F.col(id_col).alias("_id")).distinct()
+    return skew_join(members(clusters), known, "asin", "_id", "left_semi")
+
+
+def overlaps(member_rows: DataFrame) -> DataFrame:
+    """Pairs of clusters with common members: cluster_a < cluster_b, and how many members they share.
+
+    `member_rows` holds distinct `(cluster_id, asin)` rows.  They are joined
+    on the member, an index from members to clusters, so clusters without a
+    common member never meet.  A member of very many clusters is salted.
+    """
+    left = member_rows.select(F.col("cluster_id").alias("cluster_a"), F.col("asin").alias("_a"))
+    right = member_rows.select(F.col("cluster_id").alias("cluster_b"), F.col("asin").alias("_b"))
+    pairs = skew_join(left, right, "_a", "_b").where("cluster_a < cluster_b")
+    return pairs.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def leaders(member_rows: DataFrame, ranks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each cluster's total rank and its highest-ranked member, whose title names the cluster.
+
+    `member_rows` holds distinct `(cluster_id, asin)` rows and `ranks` one
+    `(i, val)` row per ranked id.  Returns cluster_id, members, ranked (members
+    with a rank), total_rank (the sum of their shares of all ranks), leader (the
+    smallest id on a tie) and title (the smallest of the leader's titles).
+    Without a ranked member the last three are null.
+    """
+    known = ranks.where("val is not null").select(F.col("i").alias("_i"), "val")
+    total = known.agg(F.sum("val")).first()[0]
+    share = F.try_divide(F.col("val"), F.lit(total).cast("double"))
+    best_first = F.struct(-F.col("val"), F.col("asin"))
+    summed = (
+        skew_join(member_rows, known, "asin", "_i", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count("val").alias("ranked"),
+            F.sum(share).alias("total_rank"),
+            F.min_by("asin", F.when(F.col("val").isNotNull(), best_first)).alias("leader"),
+        )
+    )
+    titles = nodes.groupBy(F.col("asin").alias("_t")).agg(F.min("title").alias("title"))
+    return skew_join(summed, titles, "leader", "_t", "left").drop("_t")
+
+
 def size_quantiles(sizes: DataFrame, size_col: str = "size") -> DataFrame:
     """Cluster count, minimum, exact quartiles and maximum of the sizes.
 

@@ -146,6 +146,21 @@ def label_clusters(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def _labelled_members(spark: SparkSession, root: str) -> DataFrame:
+    return cl.labelled_members(cl.with_size(_numbered(spark, root), 3), tb.product_nodes(spark, root))
+
+
+def cluster_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of labelled clusters that share members, to see which ones nest or overlap."""
+    return cl.overlaps(_labelled_members(spark, root))
+
+
+def cluster_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled cluster with its total PageRank and the product that can serve as its name."""
+    ranks = tb.vector(spark, root, "iteration_3")
+    return cl.leaders(_labelled_members(spark, root), ranks, tb.product_nodes(spark, root))
+
+
 def cluster_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Count, minimum, quartiles and maximum of the labelled cluster sizes."""
     return cl.size_quantiles(_labelled(spark, root))
@@ -216,6 +231,24 @@ CLUSTER_MEMBERS_SQL = f"SELECT DISTINCT cluster_id, unnest(members) AS asin FROM
 
 LABEL_CLUSTERS_SQL = f"SELECT cluster_id, size, items FROM {labelled_sql(_FILTERED)}"
 
+_LABELLED_MEMBERS = f"""(SELECT DISTINCT cluster_id, asin FROM
+  (SELECT cluster_id, unnest(members) AS asin FROM {_FILTERED}) WHERE asin IN (SELECT asin FROM product_nodes))"""
+
+CLUSTER_OVERLAP_SQL = f"""
+WITH m AS {_LABELLED_MEMBERS}
+SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b, count(*) AS shared
+FROM m a JOIN m b ON a.asin = b.asin AND a.cluster_id < b.cluster_id GROUP BY ALL
+"""
+
+CLUSTER_LEADERS_SQL = f"""
+WITH m AS {_LABELLED_MEMBERS},
+r AS (SELECT i, val, val / sum(val) OVER () AS share FROM rank_vectors WHERE vector = 'iteration_3' AND val IS NOT NULL),
+c AS (SELECT cluster_id, count(*) AS members, count(val) AS ranked, sum(share) AS total_rank,
+        first(asin ORDER BY val DESC NULLS LAST, asin) FILTER (WHERE val IS NOT NULL) AS leader
+      FROM m LEFT JOIN r ON r.i = m.asin GROUP BY cluster_id)
+SELECT c.*, (SELECT min(title) FROM product_nodes n WHERE n.asin = c.leader) AS title FROM c
+"""
+
 CLUSTER_SIZE_QUANTILES_SQL = quantiles_sql(labelled_sql(_FILTERED))
 
 CLUSTER_SIZE_QUANTILES_APPROX_SQL = CLUSTER_SIZE_QUANTILES_SQL

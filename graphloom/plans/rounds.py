@@ -71,9 +71,9 @@ class RoundStore:
         row = self.load_round(t).agg(F.count(F.lit(1)).alias("rows"), *metrics).first()
         return row.asDict()
 
-    def last_complete_round(self) -> int | None:
-        """The highest t such that rounds 0..t are all complete, or None."""
-        t = -1
+    def last_complete_round(self, first: int = 0) -> int | None:
+        """The highest t such that rounds first..t are all complete, or None."""
+        t = first - 1
         while self.complete(f"round={t + 1:04d}"):
             t += 1
-        return t if t >= 0 else None
+        return t if t >= first else None

@@ -29,7 +29,7 @@ def clusters_job(
     Size statistics go to `out/stats` and the round history (cells per
     round, why the run stopped) to `out/history`.
     """
-    run = mc.mcl(edges, folder=f"{out}/rounds", **options)
+    run = mc.mcl(edges, **{"folder": f"{out}/rounds", **options})
     numbered = cl.number(cl.extract(run.rows_of_members), folder=f"{out}/numbering")
     labelled = cl.label(cl.with_size(numbered, min_size), nodes)
     labelled.write.mode("overwrite").parquet(f"{out}/clusters")
@@ -64,15 +64,44 @@ def mcl(
 
 
 def edge_files_to_clusters(
-    spark: SparkSession, root: str, out: str | None = None, inflation: float = 1.5, min_size: int = 3
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    inflation: float = 1.5,
+    epsilon: float = 0.01,
+    min_size: int = 3,
 ) -> DataFrame:
     """The clustering job from stored node and edge files: titled clusters, also written to `<out>/clusters`."""
     nodes, edges = textio.read_graph(tb.table(spark, root, "graph_files"))
     out = out or run_folder(spark, "edge-files-clusters")
-    table, _ = clusters_job(edges, nodes, out, min_size=min_size, inflation=inflation)
+    table, _ = clusters_job(edges, nodes, out, min_size=min_size, inflation=inflation, epsilon=epsilon)
     return table
 
 
+def mcl_inflation_sweep(
+    spark: SparkSession, root: str, inflations: tuple[float, ...] = (1.5, 1.75, 2.0), out: str | None = None
+) -> DataFrame:
+    """The clustering job at several inflations: rounds run, and the number and sizes of the clusters.
+
+    All runs start from one stored expansion; each run's clusters are in `<out>/<inflation>/clusters`.
+    """
+    edges, nodes = tb.link_edges(spark, root), tb.product_nodes(spark, root)
+    out = out or run_folder(spark, "mcl-sweep")
+    start = mc.prepare(edges, folder=f"{out}/rounds")
+    rows = []
+    for inflation in inflations:
+        folder = f"{out}/{float(inflation)!r}"
+        _, run = clusters_job(edges, nodes, folder, inflation=inflation, start=start)
+        rows.append((float(inflation), run.iterations, *spark.read.parquet(f"{folder}/stats").first()))
+    sizes = "clusters long, min_size long, q25 long, median long, q75 long, max_size long"
+    return spark.createDataFrame(rows, f"inflation double, rounds int, {sizes}")
+
+
+def mcl_convergence_residual(spark: SparkSession, root: str) -> DataFrame:
+    """How much each round of the flagship run still changed the matrix."""
+    return mc.residuals(mc.mcl(tb.link_edges(spark, root)))
+
+
 def mcl_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Exactly ten MCL rounds, no size filter, titled clusters and their mean size."""
     table, _ = clusters_job(
@@ -271,7 +300,14 @@ _CLUSTER_FILE_SIZES = r"""(SELECT TRY_CAST(f[2] AS INTEGER) AS size FROM (
 CLUSTER_STATS_SQL = quantiles_sql(_CLUSTER_FILE_SIZES, with_count=False)
 
 
-def mcl_sql(rounds: int = 7, stop: bool = True, regularized: bool = False, report: str = "clusters", min_size: int = 3) -> str:
+def mcl_sql(
+    rounds: int = 7,
+    stop: bool = True,
+    regularized: bool = False,
+    report: str = "clusters",
+    min_size: int = 3,
+    inflation: float = 1.5,
+) -> str:
     """Markov clustering as unrolled SQL rounds, with the cell-count stop rule applied in SQL."""
     ctes = [
         "e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL)",
@@ -287,7 +323,7 @@ def mcl_sql(rounds: int = 7, stop: bool = True, regularized: bool = False, repor
             f"GROUP BY a.r, b.c HAVING sum(a.val * b.val) > CAST(0.01 AS DOUBLE) + CAST(1e-12 AS DOUBLE))"
         )
         ctes.append(
-            f"m{t} AS (SELECT r, c, pow(val, 1.5) / sum(pow(val, 1.5)) OVER (PARTITION BY c) AS val FROM x{t})"
+            f"m{t} AS (SELECT r, c, pow(val, {inflation}) / sum(pow(val, {inflation})) OVER (PARTITION BY c) AS val FROM x{t})"
         )
         ctes.append(f"c{t} AS (SELECT {t} AS t, count(*) AS cells FROM m{t})")
     hist = " UNION ALL ".join(f"SELECT * FROM c{t}" for t in range(0, rounds + 1))
@@ -309,6 +345,15 @@ SELECT t AS "round", cells,
   CASE WHEN t = (SELECT t FROM st) THEN
     CASE WHEN t >= 3 AND cells < 1.05 * (SELECT cells FROM c0) THEN 'cells' ELSE 'cap' END END AS stop
 FROM h WHERE t <= (SELECT t FROM st)"""
+    if report == "residual":
+        signed = " UNION ALL ".join(
+            f"SELECT {t} AS t, r, c, val FROM m{t} UNION ALL SELECT {t}, r, c, -val FROM m{t - 1}" for t in range(1, rounds + 1)
+        )
+        return head + f"""
+SELECT t AS "round", CASE WHEN max(d) < 1e-9 THEN 0 ELSE max(d) END AS max_residual,
+  CASE WHEN avg(d) < 1e-9 THEN 0 ELSE avg(d) END AS mean_residual
+FROM (SELECT t, c, max(abs(d)) AS d FROM (SELECT t, r, c, sum(val) AS d FROM ({signed}) GROUP BY t, r, c) GROUP BY t, c)
+WHERE t <= (SELECT t FROM st) GROUP BY t"""
     if report == "lost":
         return head + "\nSELECT DISTINCT c AS asin FROM m0 EXCEPT SELECT DISTINCT c FROM fin"
     if report == "matrix":
@@ -320,6 +365,14 @@ FROM h WHERE t <= (SELECT t FROM st)"""
 
 MCL_SQL = mcl_sql()
 
+MCL_CONVERGENCE_RESIDUAL_SQL = mcl_sql(report="residual")
+
+MCL_INFLATION_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS DOUBLE) AS inflation, (SELECT count(*) - 1 FROM ({mcl_sql(report='history', inflation=i)})) AS rounds, * "
+    f"FROM ({quantiles_sql('(' + mcl_sql(inflation=i) + ')')})"
+    for i in (1.5, 1.75, 2.0)
+)
+
 MCL_FIXED_SQL = mcl_sql(rounds=10, stop=False, min_size=0)
 
 MCL_ROUND_HISTORY_SQL = mcl_sql(report="history")

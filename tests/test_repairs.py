@@ -5,11 +5,12 @@ from graphloom.functions import text as tx
 from graphloom.plans import mcl, pagerank, reach
 from graphloom.sources import textio
 from graphloom.streaming.dedup import read_items_stream
+from tests.graphs import CATHEDRAL
 from pyspark.sql import functions as F
 
 
 def edges_df(spark, pairs):
-    return spark.createDataFrame(pairs, "src string, dst string")
+    return spark.createDataFrame([tuple(map(str, p)) for p in pairs], "src string, dst string")
 
 
 def test_new_edges_in_a_used_folder_give_new_results(spark, tmp_path):
@@ -65,3 +66,17 @@ def test_a_stream_leaves_out_paths_with_the_same_beginning(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("exact_path").trigger(availableNow=True).start()
     query.awaitTermination()
     assert [r.v for r in spark.table("exact_path").collect()] == [1]
+
+
+def test_a_used_folder_gives_what_a_new_one_gives(spark, tmp_path):
+    """Fewer rounds or a wider tolerance end where they would have ended in a new folder."""
+    edges = edges_df(spark, CATHEDRAL)
+    for run, out, options in (
+        (pagerank.pagerank, "vector", [{"tol": None, "max_iter": 5}, {"tol": None, "max_iter": 2}, {"tol": 0.9}, {"max_iter": 6}]),
+        (mcl.mcl, "matrix", [{"cell_ratio": None, "max_iter": 4}, {"cell_ratio": None, "max_iter": 2}, {"cell_ratio": 9.0}, {}]),
+    ):
+        folder = str(tmp_path / run.__name__)
+        for chosen in options:
+            used, new = run(edges, folder=folder, **chosen), run(edges, **chosen)
+            assert used.history == new.history
+            assert sorted(map(tuple, getattr(used, out).collect())) == sorted(map(tuple, getattr(new, out).collect()))

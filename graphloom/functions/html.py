@@ -1,10 +1,10 @@
 """Locate product elements in fetched HTML pages.
 
 Pages are not well-formed XML, so Spark's xpath functions cannot read them.
-`product_elements` makes a pandas UDF (Arrow batches) that runs the
-standard library's HTML tokenizer over each page and returns the raw source
-of the few elements the product rules need; everything after that (regular
-expressions, number parsing, splitting) is native Spark.
+`product_elements` and `field_elements` make pandas UDFs (Arrow batches) that run the
+standard library's HTML tokenizer over each page and return the raw source
+of the few elements the product rules or the configured fields need; everything
+after that (regular expressions, number parsing, splitting) is native Spark.
 
 Element source is the page text from the element's start tag to the end of
 its matching end tag.  An element left open ends where an enclosing element
@@ -60,6 +60,20 @@ class Selectors:
     links_id: str = "purchaseSimsData"
 
 
+@dataclass(frozen=True)
+class PageField:
+    """A named field: the text of a page's first element with this tag and, if given, this attribute value.
+
+    With a `pattern`, the field is the first group of its first match in the element's HTML.
+    """
+
+    name: str
+    tag: str
+    attribute: str | None = None
+    value: str | None = None
+    pattern: str | None = None
+
+
 class _Done(Exception):
     pass
 
@@ -87,6 +101,8 @@ class _Locator(HTMLParser):
             self.line_starts.append(m.end())
         self.stack: list[_Node] = []
         self.found: dict[str, _Node] = {}
+        #: Elements to find before the rest of the page can be skipped.
+        self.wanted = len(_LOCATED)
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -150,7 +166,7 @@ class _Locator(HTMLParser):
                 node.parent.prev_h1_title = True
             if node.tag == tag:
                 break
-        if len(self.found) == len(_LOCATED) and all(n.end is not None for n in self.found.values()):
+        if len(self.found) == self.wanted and all(n.end is not None for n in self.found.values()):
             raise _Done
 
     def source(self, key: str) -> str | None:
@@ -161,6 +177,44 @@ class _Locator(HTMLParser):
         return self.page[node.start:end]
 
 
+class _FieldLocator(_Locator):
+    def __init__(self, page: str, fields: tuple[PageField, ...]):
+        super().__init__(page, "", Selectors())
+        self.fields = fields
+        self.wanted = len(fields)
+
+    def _roles(self, node: _Node) -> list[str]:
+        return [
+            f.name
+            for f in self.fields
+            if f.name not in self.found
+            and f.tag.lower() == node.tag
+            and (f.attribute is None or node.attrs.get(f.attribute.lower()) == f.value)
+        ]
+
+
+def locate_fields(page: str | None, fields: tuple[PageField, ...]) -> list[str | None]:
+    """For each field its element's HTML if it has a pattern, else the element's text; None without an element."""
+    parser = _FieldLocator(page or "", fields)
+    try:
+        parser.feed(parser.page)
+        parser.close()
+    except _Done:
+        pass
+    sources = [(f, parser.source(f.name)) for f in fields]
+    return [source if f.pattern else element_text(source) for f, source in sources]
+
+
+def field_elements(html: Column, fields: tuple[PageField, ...]) -> Column:
+    """An array with what `locate_fields` finds for each field."""
+
+    @F.pandas_udf("array<string>")
+    def located(html: pd.Series) -> pd.Series:
+        return html.map(lambda page: locate_fields(page, fields))
+
+    return located(html)
+
+
 def locate(page: str | None, asin: str | None, selectors: Selectors = Selectors()) -> dict:
     """Title and maker text and the raw sources of the other product elements of one page.
 

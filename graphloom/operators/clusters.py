@@ -28,31 +28,63 @@ def extract(m: DataFrame) -> DataFrame:
     )
 
 
-def number(clusters: DataFrame, folder: str | None = None) -> DataFrame:
-    """Number clusters 1..K in ascending order of their member lists.
-
-    Distributed numbering: a range-partitioned sort tags each row with
-    `monotonically_increasing_id` (partition index in the high bits, position
-    in the low bits); that tagged table is written once so the ids are fixed,
-    then per-partition counts (one row per partition, a bounded table) give
-    each partition's offset.  No step puts all clusters in one task.
+def _in_order(df: DataFrame, by: list[str], store: RoundStore, name: str) -> DataFrame:
+    """`df` with `_n`, each row's place from 0 in the order of the columns `by`.
+
+    A range-partitioned sort tags each row with `monotonically_increasing_id`
+    (partition index in the high bits, position in the low bits); that tagged
+    table is written once so the places are fixed, then per-partition counts (one
+    row per partition, a bounded table) give each partition's offset.  No step
+    puts all rows in one task.
     """
-    spark = clusters.sparkSession
-    store = RoundStore(spark, folder or run_folder(spark, "numbering"))
-    tagged = clusters.orderBy("members").withColumn("_mid", F.monotonically_increasing_id())
-    store.write("tagged", tagged)
-    tagged = store.read("tagged").withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+    store.write(name, df.orderBy(*by).withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = store.read(name).withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))
-        running += row["_n"]
-    off = spark.createDataFrame(offsets, "_part long, _offset long")
-    return tagged.join(F.broadcast(off), "_part").select(
-        (F.col("_offset") + F.col("_pos") + 1).alias("cluster_id"), "members"
-    )
+        running += row["_rows"]
+    off = df.sparkSession.createDataFrame(offsets, "_part long, _offset long")
+    placed = tagged.join(F.broadcast(off), "_part").withColumn("_n", F.col("_offset") + F.col("_pos"))
+    return placed.select(*df.columns, "_n")
+
+
+def number(clusters: DataFrame, folder: str | None = None) -> DataFrame:
+    """Number clusters 1..K in ascending order of their member lists, by a distributed sort."""
+    store = RoundStore(clusters.sparkSession, folder or run_folder(clusters.sparkSession, "numbering"))
+    placed = _in_order(clusters.select("members"), ["members"], store, "tagged")
+    return placed.select((F.col("_n") + 1).alias("cluster_id"), "members")
+
+
+def numbered_members(m: DataFrame, folder: str | None = None, piece: int = 64) -> DataFrame:
+    """Flat `(cluster_id, asin)` rows of a matrix's clusters, numbered as `number(extract(m))` does.
+
+    No list grows with a cluster.  The sorted members of a matrix row are cut into
+    pieces of at most `piece`; each piece is replaced by its place among all
+    pieces, which keeps their order, and the places are cut into pieces again
+    until every row has one left.  Rows with equal last pieces are the same cluster.
+    """
+    store = RoundStore(m.sparkSession, folder or run_folder(m.sparkSession, "members"))
+    cells = _in_order(m.select("row", "col"), ["row", "col"], store, "cells")
+    first = cells.groupBy(F.col("row").alias("_row")).agg(F.min("_n").alias("_first"))
+    rest = skew_join(cells, first, "row", "_row").select("row", (F.col("_n") - F.col("_first")).alias("at"), F.col("col").alias("of"))
+    level = 0
+    while True:
+        pieces = rest.groupBy("row", F.floor(F.col("at") / piece).alias("at")).agg(
+            F.sort_array(F.collect_list(F.struct("at", "of"))).getField("of").alias("members")
+        )
+        store.write(f"pieces-{level}", pieces)
+        pieces = store.read(f"pieces-{level}")
+        if not (pieces.agg(F.max("at")).first()[0] or 0):
+            break
+        places = _in_order(pieces.select("members").distinct(), ["members"], store, f"places-{level}")
+        rest = pieces.join(places, "members").select("row", "at", F.col("_n").alias("of"))
+        level += 1
+    distinct = pieces.groupBy("members").agg(F.min("row").alias("_row"))
+    numbers = _in_order(distinct, ["members"], store, "clusters").select("_row", (F.col("_n") + 1).alias("cluster_id"))
+    return skew_join(cells.select("row", "col"), numbers, "row", "_row").select("cluster_id", F.col("col").alias("asin")).distinct()
 
 
 def with_size(numbered: DataFrame, min_size: int = 3) -> DataFrame:

@@ -9,12 +9,13 @@ next-request list is a set difference.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.functions.html import Selectors, product_elements
+from graphloom.functions.html import PageField, Selectors, field_elements, product_elements
 from graphloom.functions.text import strip_ws
 
 MAX_LINKS = 25
@@ -107,6 +108,26 @@ def extract_products(pages: DataFrame, profile: str | Profile = "default", max_l
     )
 
 
+def extract_fields(pages: DataFrame, fields: Iterable[PageField]) -> DataFrame:
+    """One row per page and configured field: page_id, field, value.
+
+    A field without its element, or whose pattern does not match, is null; an
+    empty element gives ''.  Several fields may read the same element.  Field
+    names must differ.
+    """
+    fields = tuple(fields)
+    if len({f.name for f in fields}) < len(fields):
+        raise ValueError("two fields have the same name")
+    located = pages.select("page_id", field_elements(F.col("html"), fields).alias("found"))
+    values = []
+    for k, f in enumerate(fields):
+        value = F.col("found")[k]
+        if f.pattern:
+            value = F.when(value.rlike(f.pattern), F.regexp_extract(value, f.pattern, 1))
+        values.append(F.struct(F.lit(f.name).alias("field"), value.alias("value")))
+    return located.select("page_id", F.inline(F.array(*values)))
+
+
 def dedup_products(records: DataFrame, seq: str = "item_seq", key: str = "asin") -> DataFrame:
     """Drop unpriced records, then keep each key's record with the smallest `seq`.
 

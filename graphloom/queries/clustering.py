@@ -162,8 +162,8 @@ def filter_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, root: str) -> DataFrame:
-    """Numbered clusters as flat (cluster_id, asin) rows."""
-    return cl.members(_numbered(spark, root))
+    """Numbered clusters as flat (cluster_id, asin) rows, whatever their size."""
+    return cl.numbered_members(tb.matrix(spark, root, "mcl_result"))
 
 
 def label_clusters(spark: SparkSession, root: str) -> DataFrame:

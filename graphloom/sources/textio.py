@@ -100,16 +100,16 @@ def read_crawl(lines: DataFrame) -> DataFrame:
 
 
 def read_edges(lines: DataFrame) -> DataFrame:
-    """Edge-file lines as `(src, dst)`; a third field is ignored, an empty dst is null."""
+    """Edge-file lines as `(path, line_no, src, dst)`; further fields are ignored, an empty or missing id is null."""
     f = F.col("_f")
-    return _split(lines).select(tx.nth_field(f, 1).alias("src"), tx.nth_field(f, 2).alias("dst"))
+    return _split(lines).select("path", "line_no", tx.nth_field(f, 1).alias("src"), tx.nth_field(f, 2).alias("dst"))
 
 
 def read_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes, and edges with both ends, of the lines under `nodes/` and `edges/`."""
     edges = read_edges(lines.where(F.col("path").startswith("edges/")))
     nodes = read_nodes(lines.where(F.col("path").startswith("nodes/")))
-    return nodes, edges.where("src is not null and dst is not null")
+    return nodes, edges.where("src is not null and dst is not null").select("src", "dst")
 
 
 def read_clusters(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from graphloom.session import local_session
 
 TABLES = (
     "product_pages crawl_items product_nodes link_edges matrix_cells rank_vectors "
-    "text_lines start_urls nation"
+    "text_lines graph_files start_urls nation"
 ).split()
 
 

@@ -10,7 +10,9 @@ member or version line, goes on from there, and reports the bytes between.
 from __future__ import annotations
 
 import base64
+import datetime
 import hashlib
+import logging
 import re
 import uuid
 import zlib
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.scratch import Scratch
 
+_log = logging.getLogger(__name__)
+
 VERSION = b"WARC/1.1"
 END = b"\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Payload bytes per archive, on average; one task reads one archive.
+#: Payload bytes per archive at most, on average; a task reads one archive at a time.
 ARCHIVE_BYTES = 16 << 20
+#: Bytes of a gzip member that are unpacked at once.
+ZIPPED_AT_ONCE = 1 << 16
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 
 
@@ -74,14 +80,16 @@ def _parse(data: bytes, at: int) -> Record:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
     """The content of the gzip member at `at`, and where it ends."""
-    unzip = zlib.decompressobj(31)
-    try:
-        content = unzip.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(f"gzip member: {e}") from e
-    if not unzip.eof:
-        raise ValueError("gzip member is cut off")
-    return content, len(data) - len(unzip.unused_data)
+    unzip, content = zlib.decompressobj(31), []
+    while not unzip.eof:
+        if at >= len(data):
+            raise ValueError("gzip member is cut off")
+        try:
+            content.append(unzip.decompress(data[at : at + ZIPPED_AT_ONCE]))
+        except zlib.error as e:
+            raise ValueError(f"gzip member: {e}") from e
+        at = min(at + ZIPPED_AT_ONCE, len(data))
+    return b"".join(content), at - len(unzip.unused_data)
 
 
 def read_archive(data: bytes) -> Iterator[Record]:
@@ -122,7 +130,7 @@ def _line(text: str | None) -> str:
     return re.sub(r"[\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", text or "")
 
 
-def _records(batches):
+def _records(batches, date: str):
     for batch in batches:
         out = []
         for row in batch.to_pylist():
@@ -130,7 +138,8 @@ def _records(batches):
             again = row["refers_to"] is not None
             headers = [
                 ("WARC-Type", "revisit" if again else "response"),
-                ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, str(row['page_id']))}>"),
+                ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"),
+                ("WARC-Date", date),
                 ("WARC-Target-URI", _line(row["url"])),
                 ("WARC-Payload-Digest", f"sha1:{row['digest']}"),
                 ("X-Page-ID", "" if row["page_id"] is None else str(row["page_id"])),
@@ -157,13 +166,24 @@ def _page_digests(batches):
         )
 
 
-def write_archives(pages: DataFrame, folder: str, scratch: Scratch, least_bytes: int = 0) -> None:
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    scratch: Scratch,
+    least_bytes: int = 0,
+    captured: datetime.datetime | None = None,
+) -> None:
     """Write one record per row of `pages` (page_id, url, html) to WARC files in the new `folder`.
 
     Of records with equal payloads of at least `least_bytes` bytes, the one with
     the largest page_id is a response and the others revisit it.  Null html is
     an empty payload, a null url an empty one.  Repeated rows of the largest
-    page_id are all responses, and so are rows without a page_id.
+    page_id are all responses, and so are rows without a page_id.  `captured` is
+    the records' date, by default the time of this call.
+
+    Only digests are compared.  The pages themselves go from their input splits
+    straight into archives, unless the list of revisits is too long for Spark to
+    broadcast.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     sized = scratch.save("payloads", rows.mapInArrow(_page_digests, "page_id long, size long, digest string"))
@@ -178,8 +198,9 @@ def write_archives(pages: DataFrame, folder: str, scratch: Scratch, least_bytes:
         sized.join(latest, F.col("digest") == F.col("d")).where("page_id < latest")
         .select(F.col("page_id").alias("from_id"), F.col("digest").alias("from_digest"), "latest").distinct(),
     )
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    archives = max(1, -(-total // ARCHIVE_BYTES))
+    whole = sized.agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")).first()
+    rows_per_archive = max(1, whole["rows"] * ARCHIVE_BYTES // max(whole["bytes"] or 0, ARCHIVE_BYTES))
+    date = (captured or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.pandas_udf("string")
     def digest(html):
@@ -189,10 +210,10 @@ def write_archives(pages: DataFrame, folder: str, scratch: Scratch, least_bytes:
         rows.withColumn("digest", digest("html"))
         .join(targets, (F.col("page_id") == F.col("from_id")) & (F.col("digest") == F.col("from_digest")), "left")
         .select("page_id", "url", "html", "digest", F.col("latest").alias("refers_to"))
-        .repartition(archives, F.xxhash64("page_id", "digest"))
-        .mapInArrow(_records, "record binary")
+        .mapInArrow(lambda batches: _records(batches, date), "record binary")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", END.decode())
+        .option("maxRecordsPerFile", rows_per_archive)
         .text(folder)
     )
 
@@ -240,7 +261,10 @@ def archived_pages(pages: DataFrame) -> DataFrame:
 
     Returns per page: page_id, url, payload_bytes and payload_digest of its full
     payload, record_type (response or revisit) and refers_to (the page_id that a
-    revisit points to).
+    revisit points to).  A null html is an empty payload and a null url an empty
+    one; repeated rows and null page_ids each have a record, and an empty table
+    gives an empty one.  Bytes that the reader could not make sense of are
+    stored as `gaps` beside the archives, and a warning counts them.
     """
     scratch = Scratch(pages.sparkSession, "warc")
     folder = f"{scratch.folder}/archives"
@@ -248,12 +272,17 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     scratch.drop("payloads", "latest", "targets")
     head = lambda name: F.element_at("headers", name)
     number = lambda name: F.when(head(name) != "", head(name).cast("long"))
-    read = read_archives(pages.sparkSession, folder).where("headers is not null")
+    read = read_archives(pages.sparkSession, folder).withColumn("payload", F.octet_length("payload"))
+    read = scratch.save("records", read)
+    gaps = scratch.save("gaps", read.where("headers is null").select("file", "offset", "length", "reason"))
+    lost = gaps.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes")).first()
+    if lost["n"]:
+        _log.warning("%d gaps of %d bytes in %s; see %s/gaps", lost["n"], lost["bytes"], folder, scratch.folder)
     revisit = head("warc-type") == "revisit"
-    return read.select(
+    return read.where("headers is not null").select(
         number("x-page-id").alias("page_id"),
         head("warc-target-uri").alias("url"),
-        F.when(revisit, number("x-payload-length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, number("x-payload-length")).otherwise(F.col("payload")).cast("long").alias("payload_bytes"),
         F.regexp_replace(head("warc-payload-digest"), "^sha1:", "").alias("payload_digest"),
         head("warc-type").alias("record_type"),
         number("x-refers-to-page-id").alias("refers_to"),

@@ -285,8 +285,8 @@ def _spanning_links(points: DataFrame, similarity: float, missed: float, scratch
     count = left.count()
     passes, first, links = passes_for(count, similarity, missed), 0, []
     order = ["pass", "dims", "key", F.xxhash64("pass", "point")]
-    # comparing all takes as many copies of each vector as there are blocks
-    while count > BLOCK * passes:
+    # after the first passes, comparing the rest with each other may take fewer copies of each vector than more passes
+    while not links or count > BLOCK * passes:
         found = scratch.save(
             f"found-{first}",
             left.select("point", "unit")

@@ -31,8 +31,11 @@ BLOCKS = HEADINGS | set(
     "html body main article section div nav aside header footer form fieldset p ul ol li dl dt dd table thead tbody "
     "tfoot tr td th caption blockquote pre figure figcaption address details summary dialog center menu".split()
 )
-#: Elements whose content is never text of the page.
-SILENT = set("script style noscript template head title iframe object svg math canvas select textarea button audio video".split())
+#: Elements whose content is never text of the page.  Formulas are text, but for their annotations.
+SILENT = set(
+    "script style noscript template head title iframe object svg canvas select textarea button audio video "
+    "annotation annotation-xml".split()
+)
 #: Any other element ends a head that is still open, and so does text.
 HEAD_PARTS = set("html head title base basefont bgsound link meta style script noscript template".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())

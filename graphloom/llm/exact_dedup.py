@@ -105,7 +105,7 @@ def duplicate_groups(docs: DataFrame, known: DataFrame, scratch: Scratch) -> Dat
     snapshot = scratch.save("snapshot", _groups(old))
     arrived = scratch.save("new-groups", _groups(new))
 
-    buckets = max(1, -(-snapshot.count() // BUCKET_ROWS))
+    buckets = max(1, -(-max(snapshot.count(), arrived.count()) // BUCKET_ROWS))
     filters = scratch.save(
         "filters",
         snapshot.select(_bucket(buckets), "digest")

@@ -114,7 +114,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a training mix takes from each document."""
     queue = mixing.fair_queue(table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5)
     taken = (F.col("size") * F.col("turns")).cast("long").alias("taken")
-    return queue.select("doc_id", "size", "source", "source_size", "target", taken)
+    return queue.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Vectors against brute force, pages of known main text, and damaged archives."""
 
+import base64
+import datetime
 import gzip
+import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from graphloom.llm import page_text, vector_dedup, warc
+from graphloom.llm.scratch import Scratch
 
 
 def test_vector_links_equal_brute_force(spark, monkeypatch):
@@ -87,6 +92,11 @@ def test_a_head_may_stay_open():
     assert page_text.join_blocks(page_text.parse("<head><title>T</title>\nPlain text"), [True]) == "Plain text"
 
 
+def test_formulas_are_text_but_their_annotations_are_not():
+    page = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2 in TeX</annotation></math> holds.</p>"
+    assert "".join(text for _, _, text in page_text.parse(page).runs) == "So x=2 holds."
+
+
 def test_main_text_of_held_out_layouts():
     pages = page_text.training_pages(120, seed=12345)
     missing = extra = total = 0
@@ -129,3 +139,46 @@ def test_archives_hold_every_page(spark):
         (4, 0, "revisit", 5), (5, 0, "response", None), (None, 1, "response", None),
     ]
     assert sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got), key=str) == sorted(want, key=str)
+
+
+def archived_by_hand(rows):
+    """What the archives must hold, from the pages and the standard library alone."""
+    payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    last = {}
+    for page_id, payload in payloads:
+        if page_id is not None:
+            last[payload] = max(page_id, last.get(payload, page_id))
+    found = []
+    for page_id, payload in payloads:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        again = page_id is not None and page_id < last[payload]
+        found.append((page_id, len(payload), digest, "revisit" if again else "response", last[payload] if again else None))
+    return Counter(found)
+
+
+def test_archives_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 10_000)
+    pages = ["<p>one</p>", "WARC/1.1\r\n\r\ninside\r\n\r\n", "é" * 50_000, "", None]
+    rows = [(k, f"http://x.example/{k}\r\nX: 1", pages[k % 5]) for k in range(60)]
+    rows += [rows[-1], rows[-1], rows[0], (None, None, "<p>one</p>"), (None, None, None)]
+    frame = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, size int")
+    got = warc.archived_pages(frame.repartition(3)).drop("url").collect()
+    assert Counter(map(tuple, got)) == archived_by_hand(rows)
+    assert warc.archived_pages(frame.limit(0)).count() == 0
+
+
+def test_records_have_dates_and_ids_of_their_own(spark):
+    scratch = Scratch(spark, "warc-test")
+    frame = spark.createDataFrame([(1, "u", "a"), (1, "u", "a"), (None, None, "a")], "page_id long, url string, html string")
+    day = datetime.datetime(2024, 3, 1, 12, 30, 5)
+    warc.write_archives(frame, f"{scratch.folder}/archives", scratch, captured=day)
+    heads = [r.headers for r in warc.read_archives(spark, f"{scratch.folder}/archives").collect()]
+    assert len({h["warc-record-id"] for h in heads}) == 3 and {h["warc-date"] for h in heads} == {"2024-03-01T12:30:05Z"}
+
+
+def test_reading_many_zipped_members_takes_time_in_proportion():
+    """Each member is unpacked from its own bytes: the rest of the file is not copied for it."""
+    member = gzip.compress(record(b"x" * 100))
+    assert sum(r.headers is not None for r in warc.read_archive(member * 3000)) == 3000
+    content, end = warc._member(member * 3000, len(member))
+    assert content == record(b"x" * 100) and end == 2 * len(member)

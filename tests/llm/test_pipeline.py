@@ -2,9 +2,11 @@
 
 import os
 import random
+from collections import Counter
 
 import corpus_pipeline
 import sentencepiece
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string, key int, kept boolean"
 
@@ -56,3 +58,23 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path / "tables", [], [])).count() == 0
+
+
+def test_odd_rows_and_any_column_names(spark, tmp_path):
+    """Rows without an id, a repeated id with two texts, and columns whose names need care."""
+    r = random.Random(9)
+    text = lambda: " ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(40))
+    docs = [(None, text()), (None, text()), (7, text()), (7, text()), (8, None), (9, text() * 200)]
+    docs += [docs[2], (None, docs[0][1])]
+    folder = _folder(spark, tmp_path / "tables", docs, [(7, 0, 1)])
+    state = spark.read.parquet(f"{folder}/documents.parquet")
+    for k, name in enumerate(["a.b", "toxicity_score", "row", "time", "q"]):
+        state = state.withColumn(name, F.lit(k))
+    columns = state.columns
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, state, folder).write.parquet(str(tmp_path / name))
+        state = spark.read.parquet(str(tmp_path / name))
+        if name in ("exact dedup", "near dedup"):
+            assert Counter(t for (t,) in state.select("text").collect()) == Counter({t for _, t in docs})
+        if name != "tokens":
+            assert state.columns == columns and {row["toxicity_score"] for row in state.collect()} <= {1}

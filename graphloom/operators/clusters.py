@@ -205,3 +205,73 @@ def size_quantiles_approx(sizes: DataFrame, size_col: str = "size", accuracy: in
 def size_mean(sizes: DataFrame, size_col: str = "size") -> DataFrame:
     """Cluster count and mean size (null with no cluster)."""
     return sizes.agg(F.count(size_col).alias("clusters"), F.avg(size_col).cast("double").alias("mean_size"))
+
+
+def inner_links(member_rows: DataFrame, links: DataFrame) -> DataFrame:
+    """`(cluster_id, src, dst, n)`: the links with both ends in a cluster.
+
+    `member_rows` holds distinct `(cluster_id, asin)` rows and `links` distinct
+    `(src, dst, n)` ones, n being how often the link is stored.
+    """
+    starts = member_rows.select("cluster_id", F.col("asin").alias("_s"))
+    left = skew_join(links, starts, "src", "_s").select("src", "dst", "n", F.struct("cluster_id", "dst").alias("_end"))
+    ends = member_rows.select(F.struct("cluster_id", F.col("asin").alias("dst")).alias("_member"))
+    return skew_join(left, ends, "_end", "_member", "left_semi").select("_end.cluster_id", "src", "dst", "n")
+
+
+def quality(member_rows: DataFrame, links: DataFrame, inner: DataFrame) -> DataFrame:
+    """How many links stay inside each cluster and how many cross its border.
+
+    Takes the rows of `inner_links` with its arguments.  What leaves a cluster is
+    what its members link to in all, less what stays inside, so the links are
+    summed per id before they meet the clusters.  Cohesion is the inner links'
+    share of all links that touch the cluster, null without any.
+    """
+    given = links.groupBy(F.col("src").alias("_id")).agg(F.sum("n").alias("given"), F.lit(0).cast("long").alias("taken"))
+    taken = links.groupBy(F.col("dst").alias("_id")).agg(F.lit(0).cast("long").alias("given"), F.sum("n").alias("taken"))
+    degrees = given.union(taken).groupBy("_id").agg(F.sum("given").alias("given"), F.sum("taken").alias("taken"))
+    sums = (
+        skew_join(member_rows, degrees, "asin", "_id", "left")
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("given").alias("given"), F.sum("taken").alias("taken"))
+    )
+    inside = inner.groupBy(F.col("cluster_id").alias("_c")).agg(F.sum("n").alias("inner"))
+    stay = F.coalesce("inner", F.lit(0))
+    leaving, entering = F.coalesce("given", F.lit(0)) - stay, F.coalesce("taken", F.lit(0)) - stay
+    return sums.join(inside, F.col("cluster_id") == F.col("_c"), "left").select(
+        "cluster_id",
+        "members",
+        stay.alias("inner_links"),
+        leaving.alias("leaving"),
+        entering.alias("entering"),
+        F.try_divide(stay.cast("double"), (stay + leaving + entering).cast("double")).alias("cohesion"),
+    )
+
+
+def track(member_rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The earlier cluster that each cluster continues: the one most similar by common members.
+
+    Both sides hold distinct member rows: `(cluster_id, asin)` and
+    `(previous, asin)`.  Similarity is the number of shared members over that of
+    both clusters together; the smallest `previous` wins a tie.  A cluster
+    that shares no member with an earlier one has previous null, shared and similarity 0.
+    """
+    new = member_rows.select("cluster_id", F.col("asin").alias("_a"))
+    old = earlier.select("previous", F.col("asin").alias("_b"))
+    shared = skew_join(new, old, "_a", "_b").groupBy("cluster_id", "previous").agg(F.count(F.lit(1)).alias("shared"))
+    sizes = member_rows.groupBy(F.col("cluster_id").alias("_new")).agg(F.count(F.lit(1)).alias("members"))
+    old_sizes = earlier.groupBy(F.col("previous").alias("_old")).agg(F.count(F.lit(1)).alias("_old_members"))
+    pairs = skew_join(shared, old_sizes, "previous", "_old").join(sizes, F.col("cluster_id") == F.col("_new"))
+    similarity = F.col("shared") / (F.col("members") + F.col("_old_members") - F.col("shared"))
+    best = (
+        pairs.withColumn("similarity", similarity)
+        .groupBy("cluster_id")
+        .agg(F.min_by(F.struct("previous", "shared", "similarity"), F.struct(-F.col("similarity"), "previous")).alias("best"))
+    )
+    return sizes.join(best, F.col("_new") == F.col("cluster_id"), "left").select(
+        F.col("_new").alias("cluster_id"),
+        "members",
+        F.col("best.previous").alias("previous"),
+        F.coalesce("best.shared", F.lit(0)).alias("shared"),
+        F.coalesce("best.similarity", F.lit(0.0)).alias("similarity"),
+    )

@@ -121,3 +121,20 @@ def dense_adjacency(vertices: DataFrame, edges: DataFrame, count: int, self_loop
     if self_loops:
         parts = parts.unionByName(v.select("row", F.col("row").alias("col"), F.lit(1.0).alias("val")))
     return parts.groupBy("row", "col").agg(F.max("val").alias("val"))
+
+
+def edge_faults(edges: DataFrame, nodes: DataFrame, id_col: str = "asin") -> DataFrame:
+    """Every edge with `reason`, the first rule that it breaks, or null for a sound one.
+
+    `missing`: no destination; `loop`: both ends are the same id; `unknown`: an end
+    has no row in `nodes`.  Repeated edges and node rows are no fault.
+    """
+    known = nodes.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_src")).distinct()
+    rows = skew_join(edges.select("src", "dst"), known, "src", "_src", "left")
+    rows = skew_join(rows, known.withColumnRenamed("_src", "_dst"), "dst", "_dst", "left")
+    reason = (
+        F.when(F.col("dst").isNull(), "missing")
+        .when(F.col("src") == F.col("dst"), "loop")
+        .when(F.col("_src").isNull() | F.col("_dst").isNull(), "unknown")
+    )
+    return rows.select("src", "dst", reason.alias("reason"))

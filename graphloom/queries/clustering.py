@@ -190,6 +190,32 @@ def cluster_leaders(spark: SparkSession, root: str) -> DataFrame:
     return cl.leaders(_labelled_members(spark, root), ranks, tb.product_nodes(spark, root))
 
 
+def cluster_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How well the clusters fit their graph: links inside each one and across its border.
+
+    `<out>/report` holds the number of links, of those inside at least one cluster, and their share.
+    """
+    store = RoundStore(spark, out or run_folder(spark, "cluster-quality"))
+    edges = tb.link_edges(spark, root).where("dst is not null and dst != src")
+    store.write("links", edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+    store.write("members", cl.members(cl.with_size(_numbered(spark, root), 3)))
+    links, members = store.read("links"), store.read("members")
+    store.write("inner", cl.inner_links(members, links))
+    inner = store.read("inner")
+    covered = inner.select("src", "dst", "n").distinct().agg(F.coalesce(F.sum("n"), F.lit(0)).alias("inside"))
+    total = links.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("links")).first()[0]
+    report = covered.select(F.lit(total).alias("links"), "inside", F.try_divide("inside", F.lit(total)).alias("share"))
+    store.write("report", report)
+    return cl.quality(members, links, inner)
+
+
+def cluster_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of the stored cluster files that each labelled cluster continues, since numbers shift between runs."""
+    earlier = textio.read_clusters(tb.text_lines(spark, root, "clusters/")).where(F.col("cluster").isNotNull())
+    members = earlier.select(F.col("cluster").alias("previous"), F.explode("items.asin").alias("asin")).distinct()
+    return cl.track(_labelled_members(spark, root), members)
+
+
 def cluster_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Count, minimum, quartiles and maximum of the labelled cluster sizes."""
     return cl.size_quantiles(_labelled(spark, root))
@@ -278,6 +304,37 @@ c AS (SELECT cluster_id, count(*) AS members, count(val) AS ranked, sum(share) A
 SELECT c.*, (SELECT min(title) FROM product_nodes n WHERE n.asin = c.leader) AS title FROM c
 """
 
+CLUSTER_QUALITY_SQL = f"""
+WITH m AS (SELECT DISTINCT cluster_id, unnest(members) AS asin FROM {_FILTERED}),
+touching AS (
+  SELECT cluster_id, true AS starts, (SELECT count(*) FROM m b WHERE b.cluster_id = m.cluster_id AND b.asin = e.dst) AS held
+  FROM m JOIN link_edges e ON e.src = m.asin WHERE e.dst <> e.src
+  UNION ALL
+  SELECT cluster_id, false, (SELECT count(*) FROM m b WHERE b.cluster_id = m.cluster_id AND b.asin = e.src)
+  FROM m JOIN link_edges e ON e.dst = m.asin WHERE e.dst <> e.src),
+c AS (SELECT cluster_id, count(*) FILTER (WHERE starts AND held = 1) AS inner_links,
+        count(*) FILTER (WHERE starts AND held = 0) AS leaving, count(*) FILTER (WHERE NOT starts AND held = 0) AS entering
+      FROM touching GROUP BY cluster_id)
+SELECT s.cluster_id, s.members, coalesce(inner_links, 0) AS inner_links, coalesce(leaving, 0) AS leaving,
+  coalesce(entering, 0) AS entering, inner_links / nullif(inner_links + leaving + entering, 0) AS cohesion
+FROM (SELECT cluster_id, count(*) AS members FROM m GROUP BY cluster_id) s LEFT JOIN c USING (cluster_id)
+"""
+
+CLUSTER_TRACKING_SQL = rf"""
+WITH m AS {_LABELLED_MEMBERS},
+f AS (SELECT string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM text_lines WHERE starts_with(path, 'clusters/')),
+p AS (SELECT DISTINCT f[1] AS previous, split_part(unnest(string_split(f[3][3:-3], '),(')), ',', 1) AS asin
+      FROM f WHERE f[1] <> '' AND f[3] LIKE '{{(%)}}'),
+sizes AS (SELECT cluster_id, count(*) AS members FROM m GROUP BY ALL),
+old AS (SELECT previous, count(*) AS members FROM p GROUP BY ALL),
+pairs AS (SELECT cluster_id, previous, count(*) AS shared FROM m JOIN p USING (asin) GROUP BY ALL),
+scored AS (SELECT cluster_id, previous, shared, shared / (s.members + o.members - shared) AS similarity
+           FROM pairs JOIN sizes s USING (cluster_id) JOIN old o USING (previous)
+           QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY similarity DESC, previous) = 1)
+SELECT cluster_id, members, previous, coalesce(shared, 0) AS shared, coalesce(similarity, 0) AS similarity
+FROM sizes LEFT JOIN scored USING (cluster_id)
+"""
+
 CLUSTER_SIZE_QUANTILES_SQL = quantiles_sql(labelled_sql(_FILTERED))
 
 CLUSTER_SIZE_QUANTILES_APPROX_SQL = CLUSTER_SIZE_QUANTILES_SQL

@@ -1,10 +1,11 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Every source's documents stand in a shuffled queue.  A document's virtual
-finish time is the number of its source's words up to and including it, divided
-by the source's target; a source that must give more words than it has queues
-again behind its first turn.  In the order of these times all sources advance in
-proportion to their targets, and the total budget is used up at time 1.
+finish time is the number of its source's words up to its middle, divided by the
+source's target; a source that must give more words than it has queues again
+behind its first turn.  In the order of these times all sources advance in
+proportion to their targets.  All turns are sorted by time over all sources, and
+the mix ends where the total budget is used up.
 """
 
 from __future__ import annotations
@@ -88,23 +89,51 @@ def fair_queue(
             F.col("source").alias("s"), F.col("cell").alias("c"), "start", "source_size", "target"
         ),
     )
-    scratch.drop("sums")
     queue = Window.partitionBy("source", "cell").orderBy("order", "doc_id", "text_key")
     running = F.sum("size").over(queue)
     placed = sized.withColumn("cell", cell).withColumn("running", running)
-    half = F.col("size") / 2
-    end = F.col("start") + F.col("running")
-    turns = sum(
-        F.when(end + k * F.col("source_size") - half <= F.col("target"), 1).otherwise(0) for k in range(MOST_TURNS)
+    middle = F.col("start") + F.col("running") - F.col("size") / 2
+    times = [
+        F.when(F.col("target") > 0, (middle + k * F.col("source_size")) / F.col("target")).otherwise(0.0)
+        for k in range(MOST_TURNS)
+    ]
+    timed = scratch.save(
+        "timed",
+        placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c"))).select(
+            "doc_id", "text_key", "size", "source", "source_size", "target", F.array(*times).alias("times")
+        ),
     )
-    return placed.join(
-        starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c"))
-    ).select(
-        "doc_id", "text_key", "size", "source", "source_size", "target", turns.alias("turns"),
-        F.when(F.col("target") > 0, end / F.col("target")).otherwise(0.0).alias("first_time"),
+    budget = targets.agg(F.sum("target")).first()[0] or 0.0
+    end = _end_of_budget(timed.select("size", F.explode("times").alias("time")), budget, scratch)
+    scratch.drop("sums", "starts", "sized")
+    return timed.select(
+        "doc_id", "text_key", "size", "source", "source_size", "target",
+        F.size(F.filter("times", lambda time: time <= end)).alias("turns"),
+        F.col("times")[0].alias("first_time"),
     )
 
 
+def _end_of_budget(turns: DataFrame, budget: float, scratch: Scratch) -> float:
+    """The time of the last of `turns` (size, time) that fits the budget when all are taken in order of time.
+
+    The turns are sorted by ranges of time.  The ranges' totals, one row each,
+    name the range in which the budget ends, and only that one is summed turn by turn.
+    """
+    line = scratch.save("line", turns.repartitionByRange("time").withColumn("part", F.spark_partition_id()))
+    ranges = line.groupBy("part").agg(F.sum("size").alias("words"), F.max("time").alias("last")).orderBy("part").collect()
+    end, used = 0.0, 0
+    for r in ranges:
+        if used + r["words"] > budget:
+            running = F.sum("size").over(Window.partitionBy("part").orderBy("time"))
+            summed = line.where(F.col("part") == r["part"]).select("time", running.alias("running"))
+            inside = summed.where(F.col("running") <= budget - used).agg(F.max("time")).first()[0]
+            end = end if inside is None else inside
+            break
+        end, used = r["last"], used + r["words"]
+    scratch.drop("line")
+    return end
+
+
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, seed: int = 0) -> DataFrame:
     """The mix itself: rows of `docs` with all their columns, in the order of their finish times.
 

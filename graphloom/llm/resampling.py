@@ -20,8 +20,6 @@ from graphloom.llm.text import chunks, scramble, string_buffers, word_hashes
 CELLS = 1 << 14
 #: Good documents that the target model reads at most.
 FIT_ROWS = 20_000
-#: N-grams that a document's evidence is scaled down to when it has more of them.
-FULL_EVIDENCE = 200
 
 
 def _grams(column: pa.Array):
@@ -66,9 +64,7 @@ def importance(docs: DataFrame, target: np.ndarray, raw: np.ndarray) -> DataFram
 
     def weigh(batches):
         for batch in batches:
-            weights = [
-                float(ratio[c].sum()) * min(1.0, FULL_EVIDENCE / max(len(c), 1)) for c in _grams(batch.column("text"))
-            ]
+            weights = [float(ratio[c].sum()) for c in _grams(batch.column("text"))]
             yield pa.record_batch(
                 {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "importance": pa.array(weights, pa.float64())}
             )

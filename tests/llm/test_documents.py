@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +124,55 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert mixing.fair_queue(empty).count() == mixing.mixed(empty).count() == 0
 
 
+def test_mix_equals_a_queue_played_by_hand(docs, rows):
+    """Targets by sharing out the excess step by step, and turns by walking all of them in order of time."""
+    got = mixing.fair_queue(docs).collect()
+    sizes = {}
+    for r in got:
+        sizes[r.source] = sizes.get(r.source, 0) + r["size"]
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (3, 1, 2)))
+    budget, targets, open_ones = 1.5 * sum(sizes.values()), {}, dict(weights)
+    while open_ones:
+        left = budget - sum(targets.values())
+        share = {s: left * w / sum(open_ones.values()) for s, w in open_ones.items()}
+        full = [s for s in open_ones if share[s] > 2 * sizes[s]]
+        targets |= {s: 2 * sizes[s] for s in full} if full else share
+        open_ones = {s: w for s, w in open_ones.items() if full and s not in full}
+    assert {r.source: r.target for r in got} == pytest.approx(targets)
+    turns = sorted((r.first_time + k * r.source_size / r.target, r["size"], i) for i, r in enumerate(got) for k in (0, 1))
+    used, taken = 0, [0] * len(got)
+    for time, size, i in turns:
+        used += size
+        if used > budget:
+            break
+        taken[i] += 1
+    at_end = {i for t, _, i in turns if abs(t - time) < 1e-9}
+    assert all(r.turns == n for i, (r, n) in enumerate(zip(got, taken)) if i not in at_end)
+
+
+def test_importance_is_the_ratio_of_both_models(spark):
+    r = random.Random(7)
+    texts = [" ".join(r.choices(["red", "sea", "oak", "tin", "fog"], k=k)) for k in (1, 2, 9, 40, 900)]
+    counts = []
+    for chosen in (texts[:3], texts):
+        words, pairs = Counter(), Counter()
+        for t in chosen:
+            w = t.split()
+            words.update(w)
+            pairs.update("same" if a == b else (a, b) for a, b in zip(w, w[1:]))
+        counts.append([(c, c.total() + resampling.CELLS) for c in (words, pairs)])
+
+    def by_hand(text):
+        w = text.split()
+        grams = [(0, g) for g in w] + [(1, "same" if a == b else (a, b)) for a, b in zip(w, w[1:])]
+        (good, every) = counts
+        return sum(math.log((good[k][0][g] + 1) / good[k][1]) - math.log((every[k][0][g] + 1) / every[k][1]) for k, g in grams)
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    drawn = resampling.resample(table, table.where("doc_id < 3"), 1.0).collect()
+    assert {x.doc_id: x.importance for x in drawn} == pytest.approx({i: by_hand(t) for i, t in enumerate(texts)})
+
+
 def test_tokens_equal_the_library(docs, rows, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)

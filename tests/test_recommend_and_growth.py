@@ -41,6 +41,16 @@ def test_related_products_with_a_hot_product_in_between(spark, salted):
     assert recommend.related(edges.limit(0)).count() == 0
 
 
+def test_paths_are_shared_by_more_tasks_as_they_grow(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = [(str(rng.randrange(80)), str(rng.randrange(80))) for _ in range(900)]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    monkeypatch.setattr(recommend, "TASK_PATHS", 500)
+    rows = recommend.related(edges, 3)
+    assert rows.rdd.getNumPartitions() > 15
+    assert sorted(map(tuple, rows.collect())) == related_by_hand(pairs, 3)
+
+
 def test_overlaps_with_a_member_of_every_cluster(spark, salted):
     rng = random.Random(5)
     held = {c: {"HOT", *rng.sample("abcdefghijkl", rng.randint(0, 6))} for c in range(1, 40)} | {99: {"z"}}

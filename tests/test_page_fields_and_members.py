@@ -6,7 +6,7 @@ import pytest
 
 from graphloom.functions.html import PageField
 from graphloom.operators import clusters
-from graphloom.operators.crawl import extract_fields
+from graphloom.operators.crawl import extract_fields, extract_products
 
 
 def test_fields_come_from_the_first_fitting_element(spark):
@@ -46,3 +46,12 @@ def test_members_are_numbered_as_lists_would_be(spark):
         got = clusters.numbered_members(m, piece=piece).collect()
         assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert clusters.numbered_members(m.limit(0)).count() == 0
+
+
+def test_pages_are_not_held_by_the_thousand(spark, capsys):
+    """Arrow batches hold thousands of pages at once, however long; both extractions read small batches."""
+    pages = spark.createDataFrame([(1, "u/1", "<h1>a</h1>")], "page_id long, url string, html string")
+    for rows in (extract_fields(pages, [PageField("heading", "h1")]), extract_products(pages)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan

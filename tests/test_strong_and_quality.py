@@ -55,6 +55,14 @@ def test_strong_components_equal_brute_force(spark, salted):
     assert sorted(map(tuple, strong_components(turned).collect())) == got
 
 
+def test_the_large_component_is_found_without_passing_colours_on(spark, tmp_path):
+    ring = [(f"{i:02d}", f"{(i + 1) % 20:02d}") for i in range(20)] + [("03", "11"), ("11", "05")]
+    pairs = ring + [("in", "00"), ("07", "out"), ("out", "end")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    assert sorted(map(tuple, strong_components(edges, str(tmp_path)).collect())) == components_by_hand(pairs)
+    assert (tmp_path / "edges").exists() and not (tmp_path / "colour-1").exists()
+
+
 def test_strong_components_of_the_stored_graph(spark):
     pairs = [tuple(r) for r in tables.link_edges(spark, data_dir("sf0.001")).collect()]
     got = graphs.strong_components(spark, data_dir("sf0.001"))

@@ -38,3 +38,17 @@ def test_a_product_shuffles_no_terms(spark):
     size = {"rows": n * n, "columns": n}
     product = co.product_above(full, full, 0.0, (size, size))
     assert co.cells(product).agg({"val": "sum"}).first()[0] == float(n**3)
+
+
+def test_columns_travel_to_their_blocks_in_half_the_room():
+    import pyarrow as pa
+
+    random = np.random.default_rng(5)
+    rows = [sorted(random.choice(100_000, 30, replace=False).tolist()) for _ in range(500)]
+    vals = [random.choice(1 / np.arange(5.0, 15.0), 30).tolist() for _ in rows]
+    columns = pa.record_batch([[[0, 2] if c % 5 else [1] for c in range(500)], list(range(500)), rows, vals], ["blocks", "col", "rows", "vals"])
+    bundles = pa.Table.from_batches(co._bundler("left")(iter([columns.slice(0, 200), columns.slice(200)])))
+    assert bundles["block"].to_pylist() == [0, 1, 2]
+    assert sum(map(len, bundles["bundle"].to_pylist())) < 900 * 30 * 16 / 2
+    left, right = co._opened(bundles.slice(1, 1))
+    assert left.to_pydict() == {"col": list(range(0, 500, 5)), "rows": rows[::5], "vals": vals[::5]} and right.num_rows == 0

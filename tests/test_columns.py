@@ -21,6 +21,38 @@ def test_product_above_equals_the_dense_product(spark, monkeypatch, block_terms,
     assert got == pytest.approx(want)
 
 
+def test_slices_of_rows_give_the_whole_product(spark, monkeypatch):
+    """Also with a row so long that it takes several slices, whose sums are complete only together."""
+    random = np.random.default_rng(4)
+    a, b = (random.random((60, 60)) * (random.random((60, 60)) < 0.15) for _ in range(2))
+    a[7] = random.random(60) / 9
+    frames = [spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in np.argwhere(m)], "row long, col long, val double").coalesce(1) for m in (a, b)]
+    sizes = [dict(rows=int((m > 0).sum()), columns=int((m > 0).any(axis=0).sum())) for m in (a, b)]
+    for name, value in dict(SLICE_CELLS=30, BLOCK_TERMS=300, LONG_ROW=20).items():
+        monkeypatch.setattr(co, name, value)
+    assert co._long_rows(co.pack(frames[0]).coalesce(1), 20)[7] > 1
+    product = co.product_above(*frames, 0.3, tuple(sizes)).collect()
+    assert len({r.col for r in product}) == len(product)
+    want = {(i, j): (a @ b)[i, j] for i, j in np.argwhere(a @ b > 0.3)}
+    assert {(i, r.col): v for r in product for i, v in zip(r.rows, r.vals)} == pytest.approx(want)
+
+
+def test_a_cell_is_shuffled_once_however_many_columns_need_it(spark, monkeypatch):
+    import pyarrow as pa
+
+    gathered, sent = co._gathered, []
+    monkeypatch.setattr(co, "_gathered", lambda *args: sent.append(gathered(*args)) or sent[-1])
+    monkeypatch.setattr(co, "BLOCK_TERMS", 2000)
+    n = 40
+    full = spark.range(n * n).selectExpr(f"id div {n} as row", f"id % {n} as col", "1D as val")
+    size = {"rows": n * n, "columns": n}
+    assert co.cells(co.product_above(full, full, 0.0, (size, size))).count() == n * n
+    for side, frame in zip(("left", "right"), sent, strict=True):
+        bundles = [bytes(b) for row in frame.collect() for b in row[side]]
+        tables = co._opened(pa.table({"side": [side] * len(bundles), "bundle": bundles}))
+        assert sum(len(rows) for t in tables for rows in t["rows"].to_pylist()) == n * n
+
+
 def test_chunks_are_cut_between_columns(monkeypatch):
     import pyarrow as pa
 
